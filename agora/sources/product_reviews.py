@@ -30,8 +30,12 @@ PRODUCT_REVIEW_SCHEMA = ", ".join(f"{n} {t}" for n, t in PRODUCT_REVIEW_FIELDS)
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?:[^,"][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-CSV_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
-CSV_FIELD = f"(?:^|,)({_FIELD})"
+# Lines are matched with a comma put in front, so that every field, including an
+# empty first one, is found as "comma, field" and no empty match can skip a comma.
+CSV_LINE = f"^(?:,{_FIELD})++$"
+CSV_FIELD = f",({_FIELD})"
+# An integer: optional sign and decimal digits (after trimming).
+INTEGER = r"^[+-]?[0-9]+$"
 
 
 def read_product_review_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -48,8 +52,9 @@ def _unquote(field):
 
 def csv_fields(line) -> "F.Column":
     """The unquoted fields of a CSV line as an array, or null when it is not well formed."""
-    fields = F.regexp_extract_all(line, F.lit(CSV_FIELD), F.lit(1))
-    return F.when(line.rlike(CSV_LINE), F.transform(fields, _unquote))
+    prefixed = F.concat(F.lit(","), line)
+    fields = F.regexp_extract_all(prefixed, F.lit(CSV_FIELD), F.lit(1))
+    return F.when(prefixed.rlike(CSV_LINE), F.transform(fields, _unquote))
 
 
 def parse_product_reviews(lines: DataFrame, header: str = PRODUCT_REVIEW_HEADER
@@ -68,7 +73,8 @@ def parse_product_reviews(lines: DataFrame, header: str = PRODUCT_REVIEW_HEADER
     for i, (name, dtype) in enumerate(PRODUCT_REVIEW_FIELDS):
         v = F.get(F.col("_f"), i)
         if dtype != "string":
-            v = trim_whitespace(v).try_cast(dtype)
+            t = trim_whitespace(v)
+            v = F.when(t.rlike(INTEGER), t.try_cast(dtype))
         cols.append(v.alias(name))
     records = parsed.filter(ok).select(*cols)
     quarantine = parsed.filter(~ok).select("file", "line")
