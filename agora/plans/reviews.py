@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import reviews as ops
+from agora.operators.tables import merge_new_keys, sql_over_tables as run_sql
 from agora.plans._io import materialize, output_dir
 from agora.sources.sinks import write_report
 from agora.sources.tables import read_table
@@ -71,6 +72,21 @@ HEAD_SUBSET_SQL = """
 SELECT * FROM reviews ORDER BY review_id LIMIT 100
 """
 
+DEDUPE_REVIEWS_SQL = """
+SELECT DISTINCT * FROM reviews
+"""
+
+# A user query over the registered tables: reviews and mean rating per state.
+STATE_REVIEWS_SQL = """
+SELECT b.state, count(*) AS reviews, avg(r.stars) AS avg_stars
+FROM (SELECT DISTINCT review_id, business_id, stars FROM reviews) r
+JOIN businesses b ON r.business_id = b.business_id
+WHERE r.stars IS NOT NULL
+GROUP BY b.state
+"""
+
+SQL_OVER_TABLES_SQL = STATE_REVIEWS_SQL
+
 LABEL_SENTIMENT_SQL = """
 SELECT review_id, any_value(stars) AS stars,
        CASE WHEN any_value(stars) > 2.5 THEN 0.0 ELSE 1.0 END::DOUBLE AS label,
@@ -165,3 +181,24 @@ def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews labelled positive (0.0) or negative (1.0) from their stars."""
     return ops.labelled_reviews(_reviews(spark, data_dir)).select(
         "review_id", "stars", "label", "sentiment")
+
+
+def dedupe_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivered reviews into a review table keyed by ``review_id``.
+
+    The table lives at ``<out>/reviews``; merging the same rows again (a repeated
+    delivery or a rerun after a failure) adds nothing.
+    """
+    out = output_dir(spark, out_dir, "dedupe_reviews")
+    return merge_new_keys(_reviews(spark, data_dir), f"{out}/reviews", "review_id")
+
+
+def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = STATE_REVIEWS_SQL,
+                    args: dict | None = None) -> DataFrame:
+    """Register the review tables by name and run a user's SQL over them.
+
+    Registered names: ``reviews``, ``members``, ``businesses``, ``checkins``.
+    """
+    tables = {name: read_table(spark, data_dir, name)
+              for name in ("reviews", "members", "businesses", "checkins")}
+    return run_sql(spark, tables, sql, args)

@@ -77,3 +77,28 @@ def test_distinct_reviewers_approx_within_two_percent(spark, sf001):
     exact = spark.read.parquet(f"{sf001}/reviews.parquet").filter("user_id IS NOT NULL") \
         .select("user_id").distinct().count()
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_dedupe_reviews_is_idempotent(spark, sf001, tmp_out):
+    from agora.operators.tables import merge_new_keys
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    first = rows_of(jobs.dedupe_reviews(spark, sf001, out_dir=tmp_out))
+    assert first == duckdb_rows(jobs.DEDUPE_REVIEWS_SQL, sf001, ["reviews"])
+    # delivering the rows again, in overlapping batches, changes nothing
+    path = f"{tmp_out}/reviews"
+    merge_new_keys(reviews.filter("stars >= 3"), path, "review_id")
+    again = merge_new_keys(reviews, path, "review_id")
+    assert rows_of(again) == first
+    # batches merged one by one give the same table as one delivery
+    other = f"{tmp_out}-batches/reviews"
+    for cond in ["stars < 3", "stars IS NULL", "stars >= 2"]:
+        merge_new_keys(reviews.filter(cond), other, "review_id")
+    assert rows_of(spark.read.parquet(other)) == first
+
+
+def test_sql_over_tables(spark, sf001):
+    got = jobs.sql_over_tables(spark, sf001)
+    assert_same(rows_of(got), duckdb_rows(jobs.SQL_OVER_TABLES_SQL, sf001, ["reviews", "businesses"]))
+    n = jobs.sql_over_tables(spark, sf001, "SELECT count(*) AS n FROM members WHERE fans > :f",
+                             {"f": 10}).collect()[0].n
+    assert n == spark.read.parquet(f"{sf001}/members.parquet").filter("fans > 10").count()
