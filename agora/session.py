@@ -32,22 +32,19 @@ def build_session(master: str | None = None, app_name: str = "agora",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job output and checkpoints.
 
-    On a cluster this must be set to a folder every executor can reach; the
-    function refuses to invent one there.  In local mode, where any folder is
-    shared, a fresh temporary folder is created and registered when unset.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    context).  On a cluster it must be set to a folder every executor can reach;
+    the function refuses to invent one there.  In local mode, where any folder
+    is shared, a fresh temporary folder is registered when none is set.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        d = tempfile.mkdtemp(prefix="agora-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agora-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
