@@ -2,11 +2,15 @@
 
 Fitting uses ``pyspark.ml.clustering.KMeans`` (distributed Lloyd iterations with
 k-means|| initialisation); the points are cached once and reused by every
-restart and every k.  Distance is Euclidean on degrees.
+restart and every k.  Restarts and the fits of different k are independent, so
+they are submitted as concurrent Spark jobs: each Lloyd iteration is a short job,
+and running the fits side by side keeps all executors busy instead of waiting
+on one fit's iterations in turn.  Distance is Euclidean on degrees.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,16 +25,27 @@ def _features(points: DataFrame) -> DataFrame:
         .transform(points)
 
 
-def fit_kmeans(points: DataFrame, k: int, seeds=(0, 1), max_iter: int = 100) -> KMeansModel:
-    """Fit k-means once per seed and keep the model with the lowest cost."""
-    feats = _features(points)
-    best = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12,
-                       featuresCol="features", predictionCol="cluster").fit(feats)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
+def _fit(feats: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
+                  featuresCol="features", predictionCol="cluster").fit(feats)
+
+
+def _fit_all(feats: DataFrame, runs: list[tuple[int, int]], max_iter: int, tol: float
+             ) -> list[KMeansModel]:
+    """Fit one model per ``(k, seed)``, as concurrent jobs on the same cached points."""
+    with ThreadPoolExecutor(max_workers=min(len(runs), 8) or 1) as pool:
+        return list(pool.map(lambda run: _fit(feats, run[0], run[1], max_iter, tol), runs))
+
+
+def fit_kmeans(points: DataFrame, k: int, seeds=(0, 1), max_iter: int = 100,
+               tol: float = 1e-12) -> KMeansModel:
+    """Fit k-means once per seed and keep the model with the lowest cost.
+
+    The tolerance is tight so the fit reaches a fixed point of Lloyd's
+    iteration: every centre is then the mean of the points nearest to it.
+    """
+    models = _fit_all(_features(points), [(k, seed) for seed in seeds], max_iter, tol)
+    return min(models, key=lambda m: m.summary.trainingCost)
 
 
 def cluster_points(points: DataFrame, model: KMeansModel) -> DataFrame:
@@ -65,15 +80,14 @@ def cost_curve(points: DataFrame, ks=range(1, 11), seeds=(0, 1)) -> DataFrame:
     spark = points.sparkSession
     points = points.persist()
     try:
-        costs = {}
         n_points = points.count()
-        for k in ks:
-            if k == 1:
-                costs[k] = float(points.agg(single_cluster_cost()).first()[0] or 0.0)
-            elif k >= n_points:
-                costs[k] = 0.0
-            else:
-                costs[k] = float(fit_kmeans(points, k, seeds).summary.trainingCost)
+        costs = {k: 0.0 for k in ks if k > 1 and k >= n_points}
+        if 1 in ks:
+            costs[1] = float(points.agg(single_cluster_cost()).first()[0] or 0.0)
+        runs = [(k, seed) for k in ks if k not in costs for seed in seeds]
+        for (k, _), model in zip(runs, _fit_all(_features(points), runs, 100, 1e-6)):
+            cost = float(model.summary.trainingCost)
+            costs[k] = min(costs.get(k, cost), cost)
     finally:
         points.unpersist()
     ks = sorted(costs)

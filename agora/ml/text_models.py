@@ -10,6 +10,7 @@ depend on partitioning and a record keeps its split across runs.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -60,14 +61,42 @@ def tfidf(tf: DataFrame, docs: DataFrame, key: str = "review_id", min_doc_freq:
 
 def text_pipeline(estimator, text: str = "text", num_features: int = 1 << 18,
                   min_doc_freq: int = 5) -> Pipeline:
-    """Tokenize (lower-cased whitespace tokens), hash, weight by IDF, then ``estimator``."""
-    return Pipeline(stages=[
+    """Tokenize (lower-cased whitespace tokens), hash, weight by IDF, then ``estimator``.
+
+    Without an estimator the pipeline ends with the features.
+    """
+    stages = [
         RegexTokenizer(inputCol=text, outputCol="tokens", pattern=WHITESPACE_TOKEN, gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-        estimator,
-    ])
+    ]
+    return Pipeline(stages=stages + ([estimator] if estimator is not None else []))
+
+
+def featurizer(text: str = "text", num_features: int = 1 << 18, min_doc_freq: int = 5
+               ) -> Pipeline:
+    """The feature stages of :func:`text_pipeline` alone (tokens, hashing, IDF)."""
+    return text_pipeline(None, text, num_features, min_doc_freq)
+
+
+def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
+              split: str = "split", min_doc_freq: int = 5) -> tuple[PipelineModel, DataFrame]:
+    """Fit the feature stages on the training rows and featurize every row once.
+
+    Returns the fitted feature model and ``(keep..., features)`` for all rows,
+    persisted, so that several estimators, the fit and the scoring all reuse one
+    pass of tokenizing and hashing.  The caller unpersists the rows.
+    """
+    model = featurizer(text, num_features, min_doc_freq).fit(data.filter(F.col(split) == "train"))
+    rows = model.transform(data).select(*keep, "features").persist()
+    rows.count()  # fill the cache once, before estimators read it (possibly concurrently)
+    return model, rows
+
+
+def with_estimator(features: PipelineModel, fitted) -> PipelineModel:
+    """One pipeline model of fitted feature stages followed by a fitted estimator."""
+    return PipelineModel(stages=[*features.stages, fitted])
 
 
 def naive_bayes(label: str = "label", model_type: str = "multinomial") -> NaiveBayes:
@@ -142,22 +171,29 @@ def linear_regression(reg: float, label: str = "label") -> LinearRegression:
                             elasticNetParam=0.0, maxIter=100, standardization=True)
 
 
-def choose_ridge(data: DataFrame, text: str, label: str, regs=(0.03, 0.3, 3.0),
-                 holdout: float = 0.25, seed: int = 7, key: str = "key",
-                 num_features: int = 1 << 16) -> float:
+def choose_ridge(rows: DataFrame, label: str, regs=(0.3, 3.0, 30.0), holdout: float = 0.25,
+                 seed: int = 7, key: str = "key"):
     """Pick the ridge penalty by error on a hash-chosen slice of the training rows.
 
-    Only training rows are used: a quarter of them (by a second hash of the key)
-    validates each candidate penalty.
+    ``rows`` are featurized rows with ``split``.  Only training rows are used: a
+    quarter of them (by a second hash of the key) validates each candidate
+    penalty.  The candidates are fitted as concurrent Spark jobs.  Returns the
+    chosen penalty.
     """
-    train = data.filter(F.col("split") == "train")
+    train = rows.filter(F.col("split") == "train")
     inner = with_split(train, key, 1.0 - holdout, seed, col="inner")
     fit_rows = inner.filter(F.col("inner") == "train")
     check = inner.filter(F.col("inner") == "test")
-    best, best_err = regs[-1], math.inf
-    for reg in regs:
-        model = text_pipeline(linear_regression(reg, label), text, num_features).fit(fit_rows)
+
+    def error(reg: float) -> float:
+        model = linear_regression(reg, label).fit(fit_rows)
         err = regression_metrics(model.transform(check), label).first()
-        if err is not None and err["rmse"] is not None and err["rmse"] < best_err:
-            best, best_err = reg, err["rmse"]
+        return math.inf if err is None or err["rmse"] is None else err["rmse"]
+
+    with ThreadPoolExecutor(max_workers=len(regs)) as pool:
+        errors = list(pool.map(error, regs))
+    best, best_err = regs[-1], math.inf
+    for reg, err in zip(regs, errors):
+        if err < best_err:
+            best, best_err = reg, err
     return best

@@ -155,13 +155,17 @@ def head_subset(reviews: DataFrame, n: int = 100, order: str = "review_id") -> D
     return reviews.orderBy(F.col(order).asc()).limit(n)
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """``(reviewers)``: HyperLogLog++ estimate of distinct non-null ``user_id``.
-
-    The sketch is merged across tasks, so the count needs no shuffle of user
-    ids; ``rsd`` 0.004 keeps the estimate well within 2% of the exact count.
+def distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 16) -> DataFrame:
+    """``(reviewers)``: HyperLogLog estimate of distinct non-null ``user_id``.
+
+    Each task builds a DataSketches HLL sketch of its user ids and the sketches
+    are merged, so the count needs no shuffle of user ids.  With ``2^lg_k``
+    buckets (lg_k 16: about 0.4% relative standard error) the estimate stays well
+    within 2% of the exact count.  The sketch is one binary buffer, so it is
+    cheap to build at any precision.
     """
-    return reviews.agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reviewers"))
+    return reviews.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+                       .cast("bigint").alias("reviewers"))
 
 
 def labelled_reviews(reviews: DataFrame, positive_above: float = 2.5) -> DataFrame:

@@ -86,17 +86,21 @@ def _write_reports(spark, preds: DataFrame, out: str) -> DataFrame:
 def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
               label_shift: float = 0.0, cast: str = "double",
               num_features: int = 1 << 16) -> DataFrame:
-    """Fit ``estimator`` on the training split, save it, and report both splits."""
-    data = data.persist()
+    """Fit ``estimator`` on the training split, save it, and report both splits.
+
+    The text is featurized once (feature stages fitted on the training split)
+    and the persisted vectors serve both the fit and the scoring of every row.
+    """
+    features, rows = tm.featurize(data, text, num_features, [key, "split", "label"])
     try:
-        model = tm.fit_on_train(tm.text_pipeline(estimator, text, num_features), data)
-        model.save(f"{out}/model")
-        preds = model.transform(data).select(
+        fitted = estimator.fit(rows.filter(F.col("split") == "train"))
+        tm.with_estimator(features, fitted).save(f"{out}/model")
+        preds = fitted.transform(rows).select(
             key, "split", (F.col("label") + label_shift).cast(cast).alias("actual"),
             (F.col("prediction") + label_shift).cast(cast).alias("predicted"))
         return _write_reports(spark, preds, out)
     finally:
-        data.unpersist()
+        rows.unpersist()
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -176,12 +180,13 @@ def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | No
                                            / F.col("HelpfulnessDenominator")))
                .filter(F.col("label").isNotNull())
                .withColumn("doc", F.concat_ws(" ", "Summary", "Text")))
-    data = tm.with_split(records, "Id", 0.8, 0).withColumn("key", F.col("Id")).persist()
+    data = tm.with_split(records, "Id", 0.8, 0).withColumn("key", F.col("Id"))
+    features, rows = tm.featurize(data, "doc", 1 << 16, ["key", "split", "label"])
     try:
-        reg = tm.choose_ridge(data, "doc", "label")
-        model = tm.fit_on_train(tm.text_pipeline(tm.linear_regression(reg), "doc", 1 << 16), data)
-        model.save(f"{out}/model")
-        metrics = tm.regression_metrics(model.transform(data), by=["split"])
+        reg = tm.choose_ridge(rows, "label")
+        fitted = tm.linear_regression(reg).fit(rows.filter(F.col("split") == "train"))
+        tm.with_estimator(features, fitted).save(f"{out}/model")
+        metrics = tm.regression_metrics(fitted.transform(rows), by=["split"])
         return materialize(spark, metrics, f"{out}/metrics")
     finally:
-        data.unpersist()
+        rows.unpersist()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.rows import with_computed_once
 from agora.functions.text import trim_whitespace
 
 PRODUCT_REVIEW_FIELDS = [
@@ -67,7 +68,7 @@ def parse_product_reviews(lines: DataFrame, header: str = PRODUCT_REVIEW_HEADER
     become null.  Repeated lines stay repeated records.
     """
     body = lines.filter(F.col("line") != F.lit(header))
-    parsed = body.withColumn("_f", csv_fields(F.col("line")))
+    parsed = with_computed_once(body, _f=csv_fields(F.col("line")))
     ok = F.coalesce(F.size("_f") == len(PRODUCT_REVIEW_FIELDS), F.lit(False))
     cols = []
     for i, (name, dtype) in enumerate(PRODUCT_REVIEW_FIELDS):

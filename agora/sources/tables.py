@@ -33,13 +33,39 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry free text that jobs parse, tokenize or fit models on.
+TEXT_TABLES = {"post_lines", "friend_lines", "reviews", "product_review_lines", "corpus_lines"}
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions.
+
+    Parsing, tokenizing and model fitting are CPU-bound per row, and a small table
+    stored as one Parquet row group is read by a single task, which would then do
+    all of that work alone.  A scan with at least one partition per core (any large
+    input) is returned unchanged, so no shuffle is added at scale.  Filters and
+    column selections applied later are still pushed below the exchange into the
+    scan, and the round-robin exchange sorts locally first, so a retried task
+    sends every row to the same partition as before.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    Text tables are spread over all cores when their scan is smaller than that
+    (see ``spread_small_scan``).
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if name in TEXT_TABLES else df
