@@ -20,6 +20,9 @@ WHITESPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029
 ASCII_PUNCTUATION = r"!-/:-@\[-`{-~"
 
 WHITESPACE_TOKEN = f"[^{WHITESPACE}]+"
+# A natural-language token: a run of Unicode word characters, or any single other
+# character that is not white space (each punctuation mark is its own token).
+WORD_TOKEN = f"(?U)\\w+|[^\\w{WHITESPACE}]"
 SPLIT_TOKEN = f"[^{WHITESPACE}{ASCII_PUNCTUATION}]+"
 
 # A mention is @ plus a maximal run of word characters, where the @ does not follow
@@ -44,6 +47,12 @@ def split_tokens(col: Column | str) -> Column:
                                 _lit(SPLIT_TOKEN), F.lit(0))
 
 
+def word_tokens(col: Column | str) -> Column:
+    """Word runs and single punctuation marks, in order ("don't" gives don, ', t)."""
+    return F.regexp_extract_all(F.col(col) if isinstance(col, str) else col,
+                                _lit(WORD_TOKEN), F.lit(0))
+
+
 def delete_punctuation(col: Column | str) -> Column:
     """Delete every ASCII punctuation character; case and other characters stay."""
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col,
