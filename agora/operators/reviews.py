@@ -18,7 +18,7 @@ from agora.functions.numeric import round_half_up
 from agora.functions.stopwords import ENGLISH_STOP_WORDS
 from agora.functions.text import whitespace_tokens
 from agora.operators.common import non_empty, top_k
-from agora.operators.text import clean_words
+from agora.operators.text import clean_word_rows
 
 
 def valid_review_filter():
@@ -80,12 +80,11 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
     Class sizes are one aggregated row, joined to the per-word counts as a
     broadcast of that single row.
     """
-    labelled = valid_with_text.select(
-        (F.col("stars") < negative_below).alias("neg"),
-        clean_words(whitespace_tokens(F.col("text")), stop_words).alias("words"))
+    labelled = valid_with_text.select((F.col("stars") < negative_below).alias("neg"), "text")
     totals = labelled.agg(F.count_if(F.col("neg")).alias("n_neg"),
                           F.count_if(~F.col("neg")).alias("n_pos"))
-    per_word = (labelled.select("neg", F.explode("words").alias("word"))
+    tokens = labelled.select("neg", F.explode(whitespace_tokens(F.col("text"))).alias("word"))
+    per_word = (clean_word_rows(tokens, "word", stop_words)
                 .groupBy("word")
                 .agg(F.count_if(F.col("neg")).alias("c_neg"),
                      F.count_if(~F.col("neg")).alias("c_pos")))
