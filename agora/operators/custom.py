@@ -9,6 +9,7 @@ partial results rather than as all of its rows.
 
 from __future__ import annotations
 
+import itertools
 import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -65,28 +66,34 @@ def _combine_partition(key_cols: list[str], combine: Callable, names: list[str])
     return run
 
 
-def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names: list[str]):
+def _key_of(rec: dict, key_cols: list[str]) -> tuple:
+    """The grouping key of a row, with NaN read as null so equal keys compare equal."""
+    return tuple(None if isinstance(rec[k], float) and rec[k] != rec[k] else rec[k]
+                 for k in key_cols)
+
+
+def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names: list[str],
+                             flush_rows: int = 10_000):
     """A partition function that calls ``reducer`` once per run of equal keys.
 
-    The partition arrives sorted by key, so each key's rows are contiguous; a key
-    whose rows span two Arrow batches is carried over to the next batch.
+    The partition arrives sorted by key, so each key's rows are contiguous.  The
+    reducer gets them as a lazy iterator that reads Arrow batches as it goes, so
+    a key with very many rows streams through the task instead of being held in
+    memory; output is flushed every ``flush_rows`` rows.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key, cur_rows = None, []
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                key = tuple(rec[k] for k in key_cols)
-                if cur_rows and key != cur_key:
-                    out.extend(tuple(o) for o in reducer(cur_key, cur_rows))
-                    cur_rows = []
-                cur_key = key
-                cur_rows.append(rec)
-            yield pd.DataFrame.from_records(out, columns=out_names)
-        if cur_rows:
-            yield pd.DataFrame.from_records([tuple(o) for o in reducer(cur_key, cur_rows)],
-                                            columns=out_names)
+        def records() -> Iterator[dict]:
+            for pdf in batches:
+                yield from pdf.to_dict("records")
+
+        out = []
+        for key, rows in itertools.groupby(records(), key=lambda r: _key_of(r, key_cols)):
+            out.extend(tuple(o) for o in reducer(key, rows))
+            if len(out) >= flush_rows:
+                yield pd.DataFrame.from_records(out, columns=out_names)
+                out = []
+        yield pd.DataFrame.from_records(out, columns=out_names)
 
     return run
 
@@ -96,8 +103,11 @@ def reduce_groups(df: DataFrame, keys: list[str], reducer: Callable[[tuple, list
                   num_partitions: int | None = None) -> DataFrame:
     """Call ``reducer(key, rows)`` once per distinct key; it yields output tuples.
 
-    Rows are hash-partitioned by key and sorted within each partition, and the
-    reducer is called once per run of equal keys.  ``combine`` (optional, with
+    ``key`` is a tuple of the key values and ``rows`` a one-pass iterator of the
+    key's rows as dicts (like a Hadoop reducer's values), so a key with very many
+    rows is streamed, never collected.  Rows are hash-partitioned by key and
+    sorted within each partition, and the reducer is called once per run of
+    equal keys.  ``combine`` (optional, with
     the input's columns as output) is applied per key inside each input
     partition first, like a map-side combiner: with an associative reducer such
     as a sum, a key then reaches its reducer as at most one partial row per input
@@ -123,7 +133,7 @@ def map_reduce(df: DataFrame, mapper: Callable[[dict], Iterable], reducer: Calla
     key, value = mapped.columns[0], mapped.columns[1]
 
     def as_rows(k, rows):
-        return reducer(k[0], [r[value] for r in rows])
+        return reducer(k[0], (r[value] for r in rows))
 
     return reduce_groups(mapped, [key], as_rows, reduce_schema,
                          combine=as_rows if combine else None)
