@@ -30,11 +30,15 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     """``(review_id, user_id, business_id, stars)`` for reviews fit for rating jobs.
 
     Rows missing a rating, author or business are dropped; repeated deliveries
-    of one ``review_id`` count once.
+    of one ``review_id`` count once.  Rows sharing a ``review_id`` are copies of
+    one review, so removing repeated rows is the same as keeping one row per
+    id; as a plain ``distinct`` it is a hash aggregation without buffers, and
+    jobs that use the valid reviews twice (averages joined back to reviews)
+    share one scan and shuffle of it.
     """
     return (reviews.select("review_id", "user_id", "business_id", "stars")
             .filter(valid_review_filter())
-            .dropDuplicates(["review_id"]))
+            .distinct())
 
 
 def invalid_reviews(reviews: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from agora.ml import text_models as tm
 from agora.operators.reviews import labelled_reviews
 from agora.plans._io import materialize, output_dir
 from agora.plans.products import product_records
-from agora.sources.tables import read_table
+from agora.sources.tables import read_table, spread_small_scan
 
 # Reference SQL (DuckDB dialect).
 _LABELLED = """
@@ -49,8 +49,11 @@ FROM tf JOIN d USING (term), n
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled reviews (``review_id, stars, text, label, sentiment``)."""
-    return labelled_reviews(read_table(spark, data_dir, "reviews"))
+    """Labelled reviews (``review_id, stars, text, label, sentiment``).
+
+    Every job on them tokenizes the text, so a small scan is spread over all cores.
+    """
+    return labelled_reviews(spread_small_scan(read_table(spark, data_dir, "reviews")))
 
 
 def _split_reviews(spark, data_dir, train=0.7, seed=0):

@@ -15,7 +15,7 @@ from agora.operators import reviews as ops
 from agora.operators.tables import merge_new_keys, sql_over_tables as run_sql
 from agora.plans._io import materialize, output_dir
 from agora.sources.sinks import write_report
-from agora.sources.tables import read_table
+from agora.sources.tables import read_table, spread_small_scan
 
 # Reference SQL (DuckDB dialect, tables as views) of what the jobs compute.
 VALID_REVIEWS_SQL = """
@@ -135,7 +135,7 @@ def pessimistic_users(spark: SparkSession, data_dir: str, k: int = 100,
 
 def negative_descriptors(spark: SparkSession, data_dir: str, k: int = 250) -> DataFrame:
     """The ``k`` words most over-represented in negative reviews."""
-    reviews = _reviews(spark, data_dir)
+    reviews = spread_small_scan(_reviews(spark, data_dir))
     valid = (reviews.select("review_id", "user_id", "business_id", "stars", "text")
              .filter(ops.valid_review_filter()).dropDuplicates(["review_id"]))
     return ops.negative_descriptors(valid, k)

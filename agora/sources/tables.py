@@ -33,8 +33,8 @@ SCHEMAS = {
 }
 
 
-# Tables whose rows carry free text that jobs parse, tokenize or fit models on.
-TEXT_TABLES = {"post_lines", "friend_lines", "reviews", "product_review_lines", "corpus_lines"}
+# Raw line tables: every job that reads them parses or tokenizes each line.
+TEXT_TABLES = {"post_lines", "friend_lines", "product_review_lines", "corpus_lines"}
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
@@ -61,8 +61,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
 
-    Text tables are spread over all cores when their scan is smaller than that
-    (see ``spread_small_scan``).
+    Raw line tables are spread over all cores when their scan is smaller than
+    that (see ``spread_small_scan``); jobs that tokenize the text of another
+    table spread it themselves.
     """
     reader = spark.read
     if name in SCHEMAS:
