@@ -46,16 +46,14 @@ def tfidf(tf: DataFrame, docs: DataFrame, key: str = "review_id", min_doc_freq:
     """``(key, term, tf, tfidf)`` with ``idf = ln((N + 1) / (df + 1))``, 0 below ``min_doc_freq``.
 
     Document frequencies are one row per term (partial aggregation absorbs
-    terms found in nearly every document); ``N`` is one aggregated row joined
-    as a broadcast.  The join of term rows with their document frequency is
+    terms found in nearly every document); ``N`` is a scalar subquery.  The join of term rows with their document frequency is
     left to Spark, which splits hot terms with adaptive skew handling.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
+    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs")).select("n_docs").scalar()
     doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = (doc_freq.crossJoin(F.broadcast(n_docs))
-           .select("term", F.when(F.col("df") >= min_doc_freq,
-                                  F.log((F.col("n_docs") + 1) / (F.col("df") + 1)))
-                   .otherwise(F.lit(0.0)).alias("idf")))
+    idf = doc_freq.select("term", F.when(F.col("df") >= min_doc_freq,
+                                         F.log((n_docs + 1) / (F.col("df") + 1)))
+                          .otherwise(F.lit(0.0)).alias("idf"))
     return tf.join(idf, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -1,7 +1,11 @@
 """Rating jobs over business reviews and reviewer profiles.
 
-Shuffle plan, in general: reviews are first de-duplicated on ``review_id`` (a
-uniform key), then grouped by business or user with map-side partial
+Review rows that share a ``review_id`` are copies of one review (a repeated
+delivery), so a job de-duplicates with ``distinct`` over the columns it uses:
+one row per review, as a hash aggregation without buffers.
+
+Shuffle plan, in general: reviews are first de-duplicated (hashed on the review
+columns, a uniform key), then grouped by business or user with map-side partial
 aggregation, so a business or member holding a large share of all reviews is
 combined inside each task rather than sent to one.  Joins of review rows with
 per-business or per-user summaries are left to Spark: the summary side is
@@ -81,8 +85,8 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
     For a word, P(class) is its occurrences in that class divided by the
     number of reviews in the class (reviews with no words still count), and the
     difference is P(negative) - P(positive), rounded half up to 5 decimals.
-    Class sizes are one aggregated row, joined to the per-word counts as a
-    broadcast of that single row.
+    Class sizes are one aggregated row, read by the per-word rates as scalar
+    subqueries.
     """
     labelled = valid_with_text.select((F.col("stars") < negative_below).alias("neg"), "text")
     totals = labelled.agg(F.count_if(F.col("neg")).alias("n_neg"),
@@ -92,10 +96,9 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
                 .groupBy("word")
                 .agg(F.count_if(F.col("neg")).alias("c_neg"),
                      F.count_if(~F.col("neg")).alias("c_pos")))
-    rate_neg = F.coalesce(F.try_divide(F.col("c_neg"), F.col("n_neg")), F.lit(0.0))
-    rate_pos = F.coalesce(F.try_divide(F.col("c_pos"), F.col("n_pos")), F.lit(0.0))
-    scored = (per_word.crossJoin(F.broadcast(totals))
-              .select("word", round_half_up(rate_neg - rate_pos, 5).alias("probability_diff")))
+    rate_neg = F.coalesce(F.try_divide(F.col("c_neg"), totals.select("n_neg").scalar()), F.lit(0.0))
+    rate_pos = F.coalesce(F.try_divide(F.col("c_pos"), totals.select("n_pos").scalar()), F.lit(0.0))
+    scored = per_word.select("word", round_half_up(rate_neg - rate_pos, 5).alias("probability_diff"))
     return top_k(scored, k, [F.col("probability_diff").desc(), F.col("word").asc()]) \
         .select("rank", "word", "probability_diff")
 
@@ -103,7 +106,7 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
 def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, user_id, n)``: users with the most distinct reviews, ties by user."""
     per_user = (reviews.select("review_id", "user_id").filter(F.col("user_id").isNotNull())
-                .dropDuplicates(["review_id"])
+                .distinct()
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
     return top_k(per_user, k, [F.col("n").desc(), F.col("user_id").asc()]) \
         .select("rank", "user_id", "n")
@@ -117,7 +120,7 @@ def reviews_with_user_names(reviews: DataFrame, members: DataFrame) -> DataFrame
     meet a single profile row (split by adaptive skew handling if needed).
     """
     r = reviews.select("review_id", "user_id", "business_id", "stars") \
-        .filter(F.col("user_id").isNotNull()).dropDuplicates(["review_id"])
+        .filter(F.col("user_id").isNotNull()).distinct()
     m = members.select("user_id", "name")
     return r.join(m, "user_id").select("review_id", "user_id", "name", "business_id", "stars")
 
@@ -178,7 +181,7 @@ def labelled_reviews(reviews: DataFrame, positive_above: float = 2.5) -> DataFra
     """
     base = (reviews.select("review_id", "stars", "text")
             .filter(F.col("stars").isNotNull() & F.col("text").isNotNull() & (F.col("text") != ""))
-            .dropDuplicates(["review_id"]))
+            .distinct())
     label = F.when(F.col("stars") > positive_above, F.lit(0.0)).otherwise(F.lit(1.0))
     return (base.withColumn("label", label)
             .withColumn("sentiment", F.when(F.col("label") == 0.0, F.lit("positive"))

@@ -137,7 +137,7 @@ def negative_descriptors(spark: SparkSession, data_dir: str, k: int = 250) -> Da
     """The ``k`` words most over-represented in negative reviews."""
     reviews = spread_small_scan(_reviews(spark, data_dir))
     valid = (reviews.select("review_id", "user_id", "business_id", "stars", "text")
-             .filter(ops.valid_review_filter()).dropDuplicates(["review_id"]))
+             .filter(ops.valid_review_filter()).distinct())
     return ops.negative_descriptors(valid, k)
 
 
