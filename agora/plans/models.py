@@ -86,6 +86,18 @@ def _write_reports(spark, preds: DataFrame, out: str) -> DataFrame:
     return confusion
 
 
+def _fit_features(data: DataFrame, estimator, text: str, key: str, num_features: int):
+    """Featurize once and fit ``estimator`` on the training split.
+
+    Returns ``(model, fitted, rows)``: the whole pipeline model, the fitted
+    estimator and the persisted feature rows ``(key, split, label, features)``,
+    which the caller scores and then unpersists.
+    """
+    features, rows = tm.featurize(data, text, num_features, [key, "split", "label"])
+    fitted = estimator.fit(rows.filter(F.col("split") == "train"))
+    return tm.with_estimator(features, fitted), fitted, rows
+
+
 def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
               label_shift: float = 0.0, cast: str = "double",
               num_features: int = 1 << 16) -> DataFrame:
@@ -94,10 +106,9 @@ def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
     The text is featurized once (feature stages fitted on the training split)
     and the persisted vectors serve both the fit and the scoring of every row.
     """
-    features, rows = tm.featurize(data, text, num_features, [key, "split", "label"])
+    model, fitted, rows = _fit_features(data, estimator, text, key, num_features)
     try:
-        fitted = estimator.fit(rows.filter(F.col("split") == "train"))
-        tm.with_estimator(features, fitted).save(f"{out}/model")
+        model.save(f"{out}/model")
         preds = fitted.transform(rows).select(
             key, "split", (F.col("label") + label_shift).cast(cast).alias("actual"),
             (F.col("prediction") + label_shift).cast(cast).alias("predicted"))
@@ -130,16 +141,29 @@ def star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
                      out, label_shift=1.0, num_features=1 << 18)
 
 
-def predict_labels(spark: SparkSession, data_dir: str, model_path: str | None = None
-                   ) -> DataFrame:
-    """Score all labelled reviews with a sentiment model (fitted here when no path is given)."""
+def predict_labels(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Score all labelled reviews with a sentiment model; written to ``<out>/predictions``.
+
+    With ``model_path`` the saved pipeline of :func:`sentiment_classifier` is
+    loaded; without it the model is fitted here exactly as that job fits it, so
+    the scores reproduce its confusion matrix.
+    """
+    out = output_dir(spark, out_dir, "predict_labels")
     data = _split_reviews(spark, data_dir)
     if model_path:
-        model = PipelineModel.load(model_path)
+        preds = PipelineModel.load(model_path).transform(data)
+        rows = None
     else:
-        model = tm.fit_on_train(tm.text_pipeline(tm.logistic(), "text", 1 << 16), data)
-    return model.transform(data).select("review_id", F.col("label").alias("actual"),
-                                        F.col("prediction").alias("predicted"))
+        _, fitted, rows = _fit_features(data, tm.logistic(), "text", "review_id", 1 << 16)
+        preds = fitted.transform(rows)
+    try:
+        return materialize(spark, preds.select("review_id", F.col("label").alias("actual"),
+                                               F.col("prediction").alias("predicted")),
+                           f"{out}/predictions")
+    finally:
+        if rows is not None:
+            rows.unpersist()
 
 
 def _product_text(spark, data_dir, train=0.8, seed=0):

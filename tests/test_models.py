@@ -55,10 +55,12 @@ def test_sentiment_classifier(spark, sf001, tmp_out):
     base = _majority([r.label for r in data if r.split == "train"],
                      [r.label for r in data if r.split == "test"])
     assert _accuracy(cm, "test") >= base + 0.02
-    preds = jobs.predict_labels(spark, sf001, model_path=f"{tmp_out}/model")
     split = jobs.train_test_split(spark, sf001)
-    again = tm.confusion_matrix(preds.join(split, "review_id"))
-    assert rows_of(again) == rows_of(spark.read.parquet(f"{tmp_out}/confusion"))
+    saved = rows_of(spark.read.parquet(f"{tmp_out}/confusion"))
+    preds = jobs.predict_labels(spark, sf001, model_path=f"{tmp_out}/model")
+    assert rows_of(tm.confusion_matrix(preds.join(split, "review_id"))) == saved
+    refit = jobs.predict_labels(spark, sf001, out_dir=tmp_out + "-refit")
+    assert rows_of(tm.confusion_matrix(refit.join(split, "review_id"))) == saved
 
 
 def test_star_classifier(spark, sf001, tmp_out):
