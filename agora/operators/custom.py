@@ -54,9 +54,8 @@ def _combine_partition(key_cols: list[str], combine: Callable, names: list[str])
         for pdf in batches:
             if pdf.empty:
                 continue
-            for key, grp in pdf.groupby(key_cols, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                rows = grp.to_dict("records")
+            ordered = pdf.sort_values(key_cols, kind="stable").reset_index(drop=True)
+            for key, rows in _runs(ordered, key_cols):
                 if key in partial:
                     rows = partial[key] + rows
                 partial[key] = [dict(zip(names, o)) for o in combine(key, rows)]
@@ -66,10 +65,23 @@ def _combine_partition(key_cols: list[str], combine: Callable, names: list[str])
     return run
 
 
-def _key_of(rec: dict, key_cols: list[str]) -> tuple:
-    """The grouping key of a row, with NaN read as null so equal keys compare equal."""
-    return tuple(None if isinstance(rec[k], float) and rec[k] != rec[k] else rec[k]
-                 for k in key_cols)
+def _runs(pdf: pd.DataFrame, key_cols: list[str]) -> Iterator[tuple[tuple, list[dict]]]:
+    """``(key, rows)`` for each run of equal keys in a batch sorted by key.
+
+    Run starts are found with vectorized comparisons of each row's key with the
+    previous row's (nulls equal to nulls), so Python work per row is only the
+    conversion to a dict.
+    """
+    keys = pdf[key_cols]
+    prev = keys.shift()
+    differs = (keys.ne(prev) & ~(keys.isna() & prev.isna())).any(axis=1).to_numpy()
+    differs[0] = True
+    starts = differs.nonzero()[0].tolist() + [len(pdf)]
+    recs = pdf.to_dict("records")
+    for s, e in zip(starts, starts[1:]):
+        first = recs[s]
+        key = tuple(None if pd.isna(first[k]) else first[k] for k in key_cols)
+        yield key, recs[s:e]
 
 
 def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names: list[str],
@@ -83,12 +95,14 @@ def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def records() -> Iterator[dict]:
+        def runs() -> Iterator[tuple[tuple, list[dict]]]:
             for pdf in batches:
-                yield from pdf.to_dict("records")
+                if not pdf.empty:
+                    yield from _runs(pdf, key_cols)
 
         out = []
-        for key, rows in itertools.groupby(records(), key=lambda r: _key_of(r, key_cols)):
+        for key, chunks in itertools.groupby(runs(), key=lambda run: run[0]):
+            rows = itertools.chain.from_iterable(chunk for _, chunk in chunks)
             out.extend(tuple(o) for o in reducer(key, rows))
             if len(out) >= flush_rows:
                 yield pd.DataFrame.from_records(out, columns=out_names)

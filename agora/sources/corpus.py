@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.rows import with_computed_once
 from agora.functions.text import trim_whitespace
 
 # An optional minus and decimal digits; the 64-bit range is checked by the cast.
@@ -29,12 +30,11 @@ def parse_key_values(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     must be an optional minus and digits that fit 64 bits.  An empty key is
     valid.  Returns ``(pairs, quarantine)``; the quarantine keeps the line text.
     """
-    parts = F.split(F.col(line_col), "\t", 2)
+    parts = F.split(F.col("line"), "\t", 2)
     raw_value = trim_whitespace(F.get(parts, 1))
     value = F.when(raw_value.rlike(INTEGER), raw_value.try_cast("bigint"))
-    parsed = lines.select(F.col(line_col).alias("line"),
-                          F.get(parts, 0).alias("key"), value.alias("value"),
-                          (F.size(parts) == 2).alias("_has_tab"))
+    parsed = with_computed_once(lines.select(F.col(line_col).alias("line")), key=F.get(parts, 0),
+                                value=value, _has_tab=F.size(parts) == 2)
     ok = F.col("_has_tab") & F.col("value").isNotNull()
     return (parsed.filter(ok).select("key", "value"),
             parsed.filter(~ok).select("line"))
