@@ -102,3 +102,13 @@ def test_sql_over_tables(spark, sf001):
     n = jobs.sql_over_tables(spark, sf001, "SELECT count(*) AS n FROM members WHERE fans > :f",
                              {"f": 10}).collect()[0].n
     assert n == spark.read.parquet(f"{sf001}/members.parquet").filter("fans > 10").count()
+
+
+def test_valid_records_drops_null_empty_and_zero(spark):
+    from agora.operators.common import valid_records
+    df = spark.createDataFrame(
+        [("a", 4.0, "ok"), ("", 4.0, "empty id"), (None, 4.0, "null id"), ("b", 0.0, "zero"),
+         ("c", None, "null stars"), ("d", 1.0, None)],
+        "id string, stars double, text string")
+    got = sorted(tuple(r) for r in valid_records(df, ["id", "stars"], ["id", "stars", "text"]).collect())
+    assert got == [("a", 4.0, "ok"), ("d", 1.0, None)]
