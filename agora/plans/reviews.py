@@ -15,7 +15,8 @@ from agora.operators import reviews as ops
 from agora.operators.tables import merge_new_keys, sql_over_tables as run_sql
 from agora.plans._io import materialize, output_dir
 from agora.sources.sinks import write_report
-from agora.sources.tables import read_table, spread_small_scan
+from agora.sources.json_records import parse_json_lines
+from agora.sources.tables import SCHEMAS, read_table, spread_small_scan
 
 # Reference SQL (DuckDB dialect, tables as views) of what the jobs compute.
 VALID_REVIEWS_SQL = """
@@ -202,3 +203,17 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = STATE_REVIEWS
     tables = {name: read_table(spark, data_dir, name)
               for name in ("reviews", "members", "businesses", "checkins")}
     return run_sql(spark, tables, sql, args)
+
+
+def ingest_review_json(spark: SparkSession, lines: DataFrame, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Parse delivered JSON review lines ``(file, line)`` into the typed review table.
+
+    Writes the records to ``<out>/reviews`` and lines that are not valid review
+    objects to ``<out>/quarantine`` (``file, line``); returns the records.
+    Repeated lines stay repeated records, as in the delivered files.
+    """
+    out = output_dir(spark, out_dir, "ingest_review_json")
+    records, quarantine = parse_json_lines(lines, SCHEMAS["reviews"])
+    quarantine.write.mode("error").parquet(f"{out}/quarantine")
+    return materialize(spark, records, f"{out}/reviews")
