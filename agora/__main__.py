@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder to write the result to, as Parquet")
     parser.add_argument("--show", type=int, help="print this many result rows instead")
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
+    parser.add_argument("--shuffle-partitions", type=int,
+                        help="spark.sql.shuffle.partitions for this run")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     if args.list:
@@ -52,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a job, a data folder and --out or --show")
     module_name, _, fn_name = args.job.partition(".")
     job = getattr(importlib.import_module(f"agora.plans.{module_name}"), fn_name)
-    spark = build_session(args.master, app_name=f"agora {args.job}")
+    spark = build_session(args.master, app_name=f"agora {args.job}",
+                          shuffle_partitions=args.shuffle_partitions)
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("error").parquet(args.out)
