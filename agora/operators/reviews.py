@@ -85,19 +85,19 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
     For a word, P(class) is its occurrences in that class divided by the
     number of reviews in the class (reviews with no words still count), and the
     difference is P(negative) - P(positive), rounded half up to 5 decimals.
-    Class sizes are one aggregated row, read by the per-word rates as scalar
-    subqueries.
+    Class sizes are one aggregated row, read by the per-word rates as one
+    scalar subquery.
     """
     labelled = valid_with_text.select((F.col("stars") < negative_below).alias("neg"), "text")
-    totals = labelled.agg(F.count_if(F.col("neg")).alias("n_neg"),
-                          F.count_if(~F.col("neg")).alias("n_pos"))
+    totals = labelled.agg(F.struct(F.count_if(F.col("neg")).alias("n_neg"),
+                                   F.count_if(~F.col("neg")).alias("n_pos"))).scalar()
     tokens = labelled.select("neg", F.explode(whitespace_tokens(F.col("text"))).alias("word"))
     per_word = (clean_word_rows(tokens, "word", stop_words)
                 .groupBy("word")
                 .agg(F.count_if(F.col("neg")).alias("c_neg"),
                      F.count_if(~F.col("neg")).alias("c_pos")))
-    rate_neg = F.coalesce(F.try_divide(F.col("c_neg"), totals.select("n_neg").scalar()), F.lit(0.0))
-    rate_pos = F.coalesce(F.try_divide(F.col("c_pos"), totals.select("n_pos").scalar()), F.lit(0.0))
+    rate_neg = F.coalesce(F.try_divide(F.col("c_neg"), totals.getField("n_neg")), F.lit(0.0))
+    rate_pos = F.coalesce(F.try_divide(F.col("c_pos"), totals.getField("n_pos")), F.lit(0.0))
     scored = per_word.select("word", round_half_up(rate_neg - rate_pos, 5).alias("probability_diff"))
     return top_k(scored, k, [F.col("probability_diff").desc(), F.col("word").asc()]) \
         .select("rank", "word", "probability_diff")
