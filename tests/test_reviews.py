@@ -112,3 +112,8 @@ def test_valid_records_drops_null_empty_and_zero(spark):
         "id string, stars double, text string")
     got = sorted(tuple(r) for r in valid_records(df, ["id", "stars"], ["id", "stars", "text"]).collect())
     assert got == [("a", 4.0, "ok"), ("d", 1.0, None)]
+
+
+def test_negative_descriptors_match_sql(spark, sf001):
+    assert_same(rows_of(jobs.negative_descriptors(spark, sf001)),
+                duckdb_rows(jobs.NEGATIVE_DESCRIPTORS_SQL, sf001, ["reviews"]))
