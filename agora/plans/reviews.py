@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.stopwords import ENGLISH_STOP_WORDS
 from agora.operators import reviews as ops
 from agora.operators.tables import merge_new_keys, sql_over_tables as run_sql
 from agora.plans._io import materialize, output_dir
+from agora.plans._sql import PUNCT, STOP_LIST
 from agora.sources.sinks import write_report
 from agora.sources.json_records import parse_json_lines
 from agora.sources.tables import SCHEMAS, read_table, spread_small_scan
@@ -43,19 +43,15 @@ SELECT CAST(row_number() OVER (ORDER BY pessimism_score DESC, user_id) AS INTEGE
 FROM s ORDER BY pessimism_score DESC, user_id LIMIT 100
 """
 
-# ASCII punctuation as an RE2 character class body, and the stop words as a SQL list.
-_PUNCT = r"!-/:-@\[-`{-~"
-_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in sorted(set(ENGLISH_STOP_WORDS)))
-
 NEGATIVE_DESCRIPTORS_SQL = rf"""
 WITH v AS (SELECT DISTINCT review_id, stars, text FROM reviews
            WHERE stars IS NOT NULL AND user_id <> '' AND business_id <> ''),
 n AS (SELECT count(*) FILTER (WHERE stars < 3)::DOUBLE AS n_neg,
              count(*) FILTER (WHERE stars >= 3)::DOUBLE AS n_pos FROM v),
 t AS (SELECT stars < 3 AS neg, unnest(regexp_extract_all(text, '[^\s]+')) AS tok FROM v),
-c AS (SELECT neg, regexp_replace(lower(tok), '^[{_PUNCT}]+|[{_PUNCT}]+$', '', 'g') AS w FROM t),
-d AS (SELECT neg, regexp_replace(w, '[{_PUNCT}]', '', 'g') AS word FROM c
-      WHERE w NOT IN ({_STOP_LIST})),
+c AS (SELECT neg, regexp_replace(lower(tok), '^[{PUNCT}]+|[{PUNCT}]+$', '', 'g') AS w FROM t),
+d AS (SELECT neg, regexp_replace(w, '[{PUNCT}]', '', 'g') AS word FROM c
+      WHERE w NOT IN ({STOP_LIST})),
 e AS (SELECT word, count(*) FILTER (WHERE neg) AS c_neg, count(*) FILTER (WHERE NOT neg) AS c_pos
       FROM d WHERE word <> '' GROUP BY word),
 s AS (SELECT word, floor((coalesce(c_neg / nullif(n_neg, 0), 0) - coalesce(c_pos / nullif(n_pos, 0), 0))
