@@ -59,3 +59,21 @@ def test_split_is_disjoint_and_complete(spark, sf001):
     assert split.count() == labelled.count() == split.select("review_id").distinct().count()
     assert split.join(labelled, "review_id", "left_anti").count() == 0
     assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}
+
+
+@pytest.mark.parametrize("job", ["reviews.pessimistic_users", "corpus.top_words", "graph.common_friends",
+                                 "posts.daily_top_poster", "business.top_checkin_state"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job):
+    import importlib
+    from conftest import rows_of
+    module, fn = job.split(".")
+    run = getattr(importlib.import_module(f"agora.plans.{module}"), fn)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of(run(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
