@@ -80,16 +80,24 @@ def featurizer(text: str = "text", num_features: int = 1 << 18, min_doc_freq: in
 
 def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
               split: str = "split", min_doc_freq: int = 5) -> tuple[PipelineModel, DataFrame]:
-    """Fit the feature stages on the training rows and featurize every row once.
+    """Fit the feature stages on the training rows and featurize every row.
 
+    Tokenizing and hashing need no fitting, so each document is tokenized once:
+    the hashed term counts of all rows are cached, IDF is fitted on the cached
+    training rows, and the weighted features are computed from the cache.
     Returns the fitted feature model and ``(keep..., features)`` for all rows,
-    persisted, so that several estimators, the fit and the scoring all reuse one
-    pass of tokenizing and hashing.  The caller unpersists the rows.
+    persisted, so that several estimators, the fit and the scoring all reuse it.
+    The caller unpersists the rows.
     """
-    model = featurizer(text, num_features, min_doc_freq).fit(data.filter(F.col(split) == "train"))
-    rows = model.transform(data).select(*keep, "features").persist()
-    rows.count()  # fill the cache once, before estimators read it (possibly concurrently)
-    return model, rows
+    tokenize, hashing, idf = featurizer(text, num_features, min_doc_freq).getStages()
+    counts = hashing.transform(tokenize.transform(data)).select(*keep, "tf").persist()
+    try:
+        idf_model = idf.fit(counts.filter(F.col(split) == "train"))
+        rows = idf_model.transform(counts).select(*keep, "features").persist()
+        rows.count()  # fill the cache once, before estimators read it (possibly concurrently)
+    finally:
+        counts.unpersist()
+    return PipelineModel(stages=[tokenize, hashing, idf_model]), rows
 
 
 def with_estimator(features: PipelineModel, fitted) -> PipelineModel:
