@@ -85,6 +85,10 @@ def leading_mention(col: Column | str) -> Column:
 
 
 def is_blank(col: Column | str) -> Column:
-    """True for null, empty or all-white-space strings."""
+    """True for null, empty or all-white-space strings.
+
+    An anchored match stops at the first character that is not white space, so
+    a long line is not copied or scanned to its end.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (trim_whitespace(c) == "")
+    return c.isNull() | c.rlike(f"^[{WHITESPACE}]*$")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from agora.functions.rows import with_computed_once
 from agora.functions.text import is_blank
-from agora.sources.tables import SCHEMAS
+from agora.sources.tables import SCHEMAS, spread_small_scan
 
 CORRUPT = "_corrupt_record"
 
@@ -35,12 +35,13 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str) -> tuple[DataFr
     Fields missing from an object are null and fields not in the schema are
     ignored.  Blank lines are skipped.  Lines that are not JSON objects, or whose
     values do not fit the schema's types, go to the quarantine as ``(file,
-    line)`` instead of failing the job.  Each line is parsed once.
+    line)`` instead of failing the job.  Each line is parsed once, and input
+    with fewer partitions than cores is spread over all of them first.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     fields = [f for f in fields if f.name != CORRUPT]
     with_corrupt = StructType([*fields, StructField(CORRUPT, StringType())])
-    parsed = with_computed_once(lines.filter(~is_blank(F.col("line"))), _rec=F.from_json(
+    parsed = with_computed_once(spread_small_scan(lines).filter(~is_blank(F.col("line"))), _rec=F.from_json(
         "line", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
     bad = F.col(f"_rec.{CORRUPT}").isNotNull() | F.col("_rec").isNull()
     records = parsed.filter(~bad).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in fields])
