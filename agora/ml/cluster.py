@@ -25,6 +25,26 @@ def _features(points: DataFrame) -> DataFrame:
         .transform(points)
 
 
+def sized_for_fitting(points: DataFrame, rows_per_partition: int = 100_000
+                      ) -> tuple[DataFrame, int]:
+    """``(points, n)``: the points in as many partitions as their count needs, and the count.
+
+    Every Lloyd iteration is one pass over the points, and each partition is one
+    task per pass; a few hundred points spread over many partitions make every
+    iteration pay for many near-empty tasks.  The points get one partition per
+    ``rows_per_partition`` rows, at least one and at most one per core.
+    """
+    n = points.count()
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, -(-n // rows_per_partition)))
+    current = points.rdd.getNumPartitions()
+    if current > target:
+        points = points.coalesce(target)
+    elif current < target:
+        points = points.repartition(target)
+    return points, n
+
+
 def _fit(feats: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                   featuresCol="features", predictionCol="cluster").fit(feats)
@@ -78,9 +98,9 @@ def cost_curve(points: DataFrame, ks=range(1, 11), seeds=(0, 1)) -> DataFrame:
     assembled from the fitted costs as a small table.
     """
     spark = points.sparkSession
+    points, n_points = sized_for_fitting(points)
     points = points.persist()
     try:
-        n_points = points.count()
         costs = {k: 0.0 for k in ks if k > 1 and k >= n_points}
         if 1 in ks:
             costs[1] = float(points.agg(single_cluster_cost()).first()[0] or 0.0)

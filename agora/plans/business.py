@@ -155,7 +155,8 @@ def cluster_businesses(spark: SparkSession, data_dir: str, k: int = 4,
     table (the data behind a scatter plot) to ``<out>/assignments``.
     """
     out = output_dir(spark, out_dir, "cluster_businesses")
-    points = ops.area_points(_businesses(spark, data_dir)).persist()
+    points, _ = km.sized_for_fitting(ops.area_points(_businesses(spark, data_dir)))
+    points = points.persist()
     try:
         model = km.fit_kmeans(points, k, seeds=(0, 1, 2))
         model.save(f"{out}/model")
