@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
+from agora.ml.sizing import partitions_for, resized
+
 
 def _features(points: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features") \
@@ -29,20 +31,10 @@ def sized_for_fitting(points: DataFrame, rows_per_partition: int = 100_000
                       ) -> tuple[DataFrame, int]:
     """``(points, n)``: the points in as many partitions as their count needs, and the count.
 
-    Every Lloyd iteration is one pass over the points, and each partition is one
-    task per pass; a few hundred points spread over many partitions make every
-    iteration pay for many near-empty tasks.  The points get one partition per
-    ``rows_per_partition`` rows, at least one and at most one per core.
+    Every Lloyd iteration is one pass over the points; see :func:`resized`.
     """
     n = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-n // rows_per_partition)))
-    current = points.rdd.getNumPartitions()
-    if current > target:
-        points = points.coalesce(target)
-    elif current < target:
-        points = points.repartition(target)
-    return points, n
+    return resized(points, partitions_for(points, n, rows_per_partition)), n
 
 
 def _fit(feats: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.numeric import hash_fraction
 from agora.functions.text import WHITESPACE_TOKEN, whitespace_tokens
+from agora.ml.sizing import partitions_for, resized
 
 
 def with_split(df: DataFrame, key: str, train: float = 0.7, seed: int = 0,
@@ -79,21 +80,25 @@ def featurizer(text: str = "text", num_features: int = 1 << 18, min_doc_freq: in
 
 
 def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
-              split: str = "split", min_doc_freq: int = 5) -> tuple[PipelineModel, DataFrame]:
+              split: str = "split", min_doc_freq: int = 5, rows_per_partition: int = 50_000
+              ) -> tuple[PipelineModel, DataFrame]:
     """Fit the feature stages on the training rows and featurize every row.
 
     Tokenizing and hashing need no fitting, so each document is tokenized once:
     the hashed term counts of all rows are cached, IDF is fitted on the cached
     training rows, and the weighted features are computed from the cache.
     Returns the fitted feature model and ``(keep..., features)`` for all rows,
-    persisted, so that several estimators, the fit and the scoring all reuse it.
-    The caller unpersists the rows.
+    persisted in partitions sized by the row count (each fit iteration runs one
+    task per partition), so that several estimators, the fit and the scoring all
+    reuse it.  The caller unpersists the rows.
     """
     tokenize, hashing, idf = featurizer(text, num_features, min_doc_freq).getStages()
     counts = hashing.transform(tokenize.transform(data)).select(*keep, "tf").persist()
     try:
+        n = counts.count()
         idf_model = idf.fit(counts.filter(F.col(split) == "train"))
-        rows = idf_model.transform(counts).select(*keep, "features").persist()
+        features = idf_model.transform(counts).select(*keep, "features")
+        rows = resized(features, partitions_for(features, n, rows_per_partition)).persist()
         rows.count()  # fill the cache once, before estimators read it (possibly concurrently)
     finally:
         counts.unpersist()
