@@ -1,4 +1,4 @@
-"""Pieces shared by the reference SQL (DuckDB dialect) of the jobs."""
+"""Pieces shared by the SQL statements (DuckDB dialect) that state what the jobs compute."""
 
 from __future__ import annotations
 

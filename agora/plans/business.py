@@ -11,7 +11,7 @@ from agora.plans._io import materialize, output_dir
 from agora.sources.sinks import read_report, write_report
 from agora.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect).
+# SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
 _PRICE = r"""regexp_extract(attributes, '"RestaurantsPriceRange2"\s*:\s*"?([^",}]*)"?\s*[,}]', 1)"""
 
 CITY_AVG_PRICE_SQL = rf"""

@@ -17,7 +17,7 @@ from agora.plans._io import materialize, output_dir
 from agora.plans.products import product_records
 from agora.sources.tables import read_table, spread_small_scan
 
-# Reference SQL (DuckDB dialect).
+# SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
 _LABELLED = """
 SELECT review_id, any_value(stars) AS stars, any_value(text) AS text,
        CASE WHEN any_value(stars) > 2.5 THEN 0.0 ELSE 1.0 END::DOUBLE AS label

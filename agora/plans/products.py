@@ -9,8 +9,9 @@ from agora.plans._io import materialize, output_dir
 from agora.sources.product_reviews import parse_product_reviews as parse_lines
 from agora.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect).  RECORDS_SQL parses the lines as
-# agora.sources.product_reviews does (RE2 needs no possessive quantifiers).
+# SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
+# RECORDS_SQL parses the lines as agora.sources.product_reviews does (RE2 needs
+# no possessive quantifiers).
 _FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
 _NUM = r"CASE WHEN regexp_full_match(trim(f[{i}]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[{i}]) AS {t}) END"
 _HEADER = "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,Score,Time,Summary,Text"

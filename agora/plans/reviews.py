@@ -19,7 +19,7 @@ from agora.sources.sinks import write_report
 from agora.sources.json_records import parse_json_lines
 from agora.sources.tables import SCHEMAS, read_table, spread_small_scan
 
-# Reference SQL (DuckDB dialect, tables as views) of what the jobs compute.
+# SQL statements (DuckDB dialect, tables as views) of what the jobs compute, used by the tests.
 VALID_REVIEWS_SQL = """
 SELECT review_id, any_value(user_id) AS user_id, any_value(business_id) AS business_id,
        any_value(stars) AS stars
