@@ -15,7 +15,7 @@ from agora.ml import text_models as tm
 from agora.operators.reviews import labelled_reviews
 from agora.plans._io import materialize, output_dir
 from agora.plans.products import product_records
-from agora.sources.tables import read_table, spread_small_scan
+from agora.sources.tables import LINES_PER_PARTITION, read_table, spread_small_scan
 
 # SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
 _LABELLED = """
@@ -53,7 +53,8 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every job on them tokenizes the text, so a small scan is spread over all cores.
     """
-    return labelled_reviews(spread_small_scan(read_table(spark, data_dir, "reviews")))
+    return labelled_reviews(spread_small_scan(read_table(spark, data_dir, "reviews"),
+                                               LINES_PER_PARTITION))
 
 
 def _split_reviews(spark, data_dir, train=0.7, seed=0):
