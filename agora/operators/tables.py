@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def merge_new_keys(batch: DataFrame, table_path: str, key: str) -> DataFrame:
-    """Upsert ``batch`` into the Parquet table at ``table_path``, keyed by ``key``.
+    """Append the rows of ``batch`` whose ``key`` is new to the Parquet table at ``table_path``.
 
     Rows whose key is already in the table, or repeated within the batch, are
-    left out, so delivering the same rows again changes nothing.  Only the key
+    left out (existing rows are never changed), so delivering the same rows
+    again changes nothing.  Only the key
     column of the existing table is read (column pruning), and the check is a
     left-anti join.  The append is committed as one job: a failed run leaves
     no files behind and can simply be run again.  Returns the table.
