@@ -30,3 +30,17 @@ def test_json_records_inferred(spark, tmp_path):
     records, quarantine = read_json_records(spark, str(path))
     assert sorted((r.user_id, r.fans) for r in records.collect()) == [("a", 3), ("b", None)]
     assert quarantine.count() == 0
+
+
+def test_spread_small_scan_sizes_by_rows_and_leaves_large_scans(spark):
+    from agora.sources.tables import spread_small_scan
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 25000, numPartitions=1)
+    sized = spread_small_scan(one, 10_000)
+    assert sized.rdd.getNumPartitions() == min(cores, 3)
+    assert sorted(r.id for r in sized.collect()) == list(range(25000))
+    assert spread_small_scan(one).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, numPartitions=cores)
+    assert spread_small_scan(wide, 10_000) is wide
+    tiny = spark.range(0, 10, numPartitions=1)
+    assert spread_small_scan(tiny, 10_000) is tiny
