@@ -202,10 +202,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
         region = content_region(infer_wrapper(sorted(group["html"])))
-        return pd.DataFrame({"__host": [group["host"].iloc[0]], "__region": [list(region)]})
+        return pd.DataFrame({"of": [group["host"].iloc[0]], "region": [list(region)]})
 
     # Written out, so that the join knows its size before it starts.
-    regions = materialize(spark, chosen.groupBy("host").applyInPandas(infer, "__host string, __region array<string>"),
+    regions = materialize(spark, chosen.groupBy("host").applyInPandas(infer, "of string, region array<string>"),
                           fresh_output_dir(spark, "page-regions"))
 
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -213,7 +213,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.array([main_text(page or "", tuple(path or ())) for page, path in
                             zip(html.to_pylist(), region.to_pylist())], pa.string())
 
-    text = F.arrow_udf(read, "string").asNondeterministic()(F.col(html_col), F.col("__region"))
-    kept = [c for c in pages.columns if c.lower() != "text"]
-    return (pages.withColumn("__at", host).join(regions, F.col("__at") == F.col("__host"), "left")
-            .select(*kept, text.alias("text")))
+    text = F.arrow_udf(read, "string").asNondeterministic()(F.col(f"row.{html_col}"), F.col("region"))
+    kept = [F.col(f"row.{c}") for c in pages.columns if c.lower() != "text"]
+    return (pages.select(F.struct("*").alias("row"), host.alias("host"))
+            .join(regions, F.col("host") == F.col("of"), "left").select(*kept, text.alias("text")))
