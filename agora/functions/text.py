@@ -27,7 +27,7 @@ SPLIT_TOKEN = f"[^{WHITESPACE}{ASCII_PUNCTUATION}]+"
 
 # A mention is @ plus a maximal run of word characters, where the @ does not follow
 # a word character (so e-mail addresses are not mentions).
-MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+MENTION = r"(?<![\p{L}\p{N}_])@([A-Za-z0-9_]+)"
 LEADING_MENTION = f"^[{WHITESPACE}]*@([A-Za-z0-9_]+)"
 
 

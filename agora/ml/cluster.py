@@ -34,11 +34,11 @@ def sized_for_fitting(points: DataFrame, rows_per_partition: int = 100_000
     Every Lloyd iteration is one pass over the points; see :func:`resized`.
     """
     n = points.count()
-    return resized(points, partitions_for(points, n, rows_per_partition)), n
+    return resized(points, partitions_for(n, rows_per_partition)), n
 
 
 def _fit(feats: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initSteps=5,
                   featuresCol="features", predictionCol="cluster").fit(feats)
 
 
@@ -81,7 +81,7 @@ def single_cluster_cost() -> Column:
     return (F.var_pop("latitude") + F.var_pop("longitude")) * n
 
 
-def cost_curve(points: DataFrame, ks=range(1, 11), seeds=(0, 1)) -> DataFrame:
+def cost_curve(points: DataFrame, ks=range(1, 11), seeds=range(10)) -> DataFrame:
     """``(k, wssse, is_elbow)`` for each k; the elbow has the largest second difference.
 
     k = 1 is exact (the mean); larger k are k-means fits.  The elbow is the k in

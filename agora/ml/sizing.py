@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def partitions_for(df: DataFrame, rows: int, rows_per_partition: int) -> int:
-    """One partition per ``rows_per_partition`` rows, at least one and at most one per core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-rows // rows_per_partition)))
+def partitions_for(rows: int, rows_per_partition: int) -> int:
+    """One partition per ``rows_per_partition`` rows, and at least one."""
+    return max(1, -(-rows // rows_per_partition))
 
 
 def resized(df: DataFrame, target: int) -> DataFrame:
@@ -17,7 +16,7 @@ def resized(df: DataFrame, target: int) -> DataFrame:
 
     An iterative fit (k-means, L-BFGS) runs one task per partition on every
     iteration, so a small cached input split into many partitions pays for many
-    near-empty tasks each time; a large one still gets a partition per core.
+    near-empty tasks each time; a large one keeps partitions of bounded size.
     """
     current = df.rdd.getNumPartitions()
     if current > target:

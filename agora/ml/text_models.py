@@ -24,6 +24,10 @@ from agora.functions.text import WHITESPACE_TOKEN, whitespace_tokens
 from agora.ml.sizing import partitions_for, resized
 
 
+# Hash buckets of text features; a million keeps collisions rare in large vocabularies.
+NUM_FEATURES = 1 << 20
+
+
 def with_split(df: DataFrame, key: str, train: float = 0.7, seed: int = 0,
                col: str = "split") -> DataFrame:
     """Add ``split`` = 'train' when the key's hash fraction is below ``train``, else 'test'."""
@@ -58,7 +62,7 @@ def tfidf(tf: DataFrame, docs: DataFrame, key: str = "review_id", min_doc_freq:
     return tf.join(idf, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-def text_pipeline(estimator, text: str = "text", num_features: int = 1 << 18,
+def text_pipeline(estimator, text: str = "text", num_features: int = NUM_FEATURES,
                   min_doc_freq: int = 5) -> Pipeline:
     """Tokenize (lower-cased whitespace tokens), hash, weight by IDF, then ``estimator``.
 
@@ -73,7 +77,7 @@ def text_pipeline(estimator, text: str = "text", num_features: int = 1 << 18,
     return Pipeline(stages=stages + ([estimator] if estimator is not None else []))
 
 
-def featurizer(text: str = "text", num_features: int = 1 << 18, min_doc_freq: int = 5
+def featurizer(text: str = "text", num_features: int = NUM_FEATURES, min_doc_freq: int = 5
                ) -> Pipeline:
     """The feature stages of :func:`text_pipeline` alone (tokens, hashing, IDF)."""
     return text_pipeline(None, text, num_features, min_doc_freq)
@@ -98,7 +102,7 @@ def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
         n = counts.count()
         idf_model = idf.fit(counts.filter(F.col(split) == "train"))
         features = idf_model.transform(counts).select(*keep, "features")
-        rows = resized(features, partitions_for(features, n, rows_per_partition)).persist()
+        rows = resized(features, partitions_for(n, rows_per_partition)).persist()
         rows.count()  # fill the cache once, before estimators read it (possibly concurrently)
     finally:
         counts.unpersist()

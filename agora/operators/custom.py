@@ -1,7 +1,7 @@
 """User-function operators: flat-map, grouped reduce, map/reduce and script map/reduce.
 
 These are the extension points for logic that built-in expressions cannot state.
-User functions run in Python workers over Arrow batches (``mapInPandas``), never
+User functions run in Python workers over Arrow batches (``mapInArrow``), never
 one Python call per JVM row, and every reduce can be preceded by a combiner so
 that a key holding a large share of all rows arrives at its reducer as a few
 partial results rather than as all of its rows.
@@ -9,15 +9,19 @@ partial results rather than as all of its rows.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
+import shutil
 import sys
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -33,58 +37,49 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable], schema: str | S
 
     One output row per yielded tuple, in ``schema``'s column order.  A function
     that yields exactly one tuple is a scalar UDF; one that yields none drops
-    the row.  Runs per Arrow batch in ``mapInPandas``, with no shuffle.
+    the row.  Runs per Arrow batch, with no shuffle.
     """
     st = _struct(df, schema)
-    names = st.fieldNames()
+    make = _batch_maker(st)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [tuple(o) for rec in pdf.to_dict("records") for o in fn(rec)]
-            yield pd.DataFrame.from_records(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield make(o for rec in batch.to_pylist() for o in fn(rec))
 
-    return df.mapInPandas(run, st)
+    return df.mapInArrow(run, st)
 
 
-def _combine_partition(key_cols: list[str], combine: Callable, names: list[str]):
-    """A partition function applying ``combine`` per key, with one partial per key kept."""
+def _batch_maker(schema: StructType) -> Callable[[Iterable], pa.RecordBatch]:
+    """Turns output tuples into an Arrow batch of ``schema``; nulls and 64-bit integers stay exact."""
+    arrow, names = to_arrow_schema(schema), schema.fieldNames()
+    return lambda rows: pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=arrow)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _combine_partition(key_cols: list[str], combine: Callable, schema: StructType, most_keys: int = 50_000):
+    """A partition function applying ``combine`` per key.
+
+    Partial results of up to ``most_keys`` keys are held; then they are passed on and
+    a key that comes again starts a new one.
+    """
+    make, names = _batch_maker(schema), schema.fieldNames()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ordered = pdf.sort_values(key_cols, kind="stable").reset_index(drop=True)
-            for key, rows in _runs(ordered, key_cols):
-                if key in partial:
-                    rows = partial[key] + rows
-                partial[key] = [dict(zip(names, o)) for o in combine(key, rows)]
-        out = [tuple(r[n] for n in names) for rows in partial.values() for r in rows]
-        yield pd.DataFrame.from_records(out, columns=names)
+        for batch in batches:
+            groups: dict = {}
+            for row in batch.to_pylist():
+                groups.setdefault(tuple(row[k] for k in key_cols), []).append(row)
+            for key, rows in groups.items():
+                partial[key] = [dict(zip(names, o)) for o in combine(key, partial.get(key, []) + rows)]
+            if len(partial) > most_keys:
+                yield make(tuple(r.values()) for rows in partial.values() for r in rows)
+                partial = {}
+        yield make(tuple(r.values()) for rows in partial.values() for r in rows)
 
     return run
 
 
-def _runs(pdf: pd.DataFrame, key_cols: list[str]) -> Iterator[tuple[tuple, list[dict]]]:
-    """``(key, rows)`` for each run of equal keys in a batch sorted by key.
-
-    Run starts are found with vectorized comparisons of each row's key with the
-    previous row's (nulls equal to nulls), so Python work per row is only the
-    conversion to a dict.
-    """
-    keys = pdf[key_cols]
-    prev = keys.shift()
-    differs = (keys.ne(prev) & ~(keys.isna() & prev.isna())).any(axis=1).to_numpy()
-    differs[0] = True
-    starts = differs.nonzero()[0].tolist() + [len(pdf)]
-    recs = pdf.to_dict("records")
-    for s, e in zip(starts, starts[1:]):
-        first = recs[s]
-        key = tuple(None if pd.isna(first[k]) else first[k] for k in key_cols)
-        yield key, recs[s:e]
-
-
-def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names: list[str],
+def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, schema: StructType,
                              flush_rows: int = 10_000):
     """A partition function that calls ``reducer`` once per run of equal keys.
 
@@ -93,21 +88,17 @@ def _reduce_sorted_partition(key_cols: list[str], reducer: Callable, out_names:
     a key with very many rows streams through the task instead of being held in
     memory; output is flushed every ``flush_rows`` rows.
     """
+    make = _batch_maker(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def runs() -> Iterator[tuple[tuple, list[dict]]]:
-            for pdf in batches:
-                if not pdf.empty:
-                    yield from _runs(pdf, key_cols)
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
         out = []
-        for key, chunks in itertools.groupby(runs(), key=lambda run: run[0]):
-            rows = itertools.chain.from_iterable(chunk for _, chunk in chunks)
-            out.extend(tuple(o) for o in reducer(key, rows))
+        for key, group in itertools.groupby(rows, key=lambda row: tuple(row[k] for k in key_cols)):
+            out.extend(tuple(o) for o in reducer(key, group))
             if len(out) >= flush_rows:
-                yield pd.DataFrame.from_records(out, columns=out_names)
+                yield make(out)
                 out = []
-        yield pd.DataFrame.from_records(out, columns=out_names)
+        yield make(out)
 
     return run
 
@@ -129,37 +120,42 @@ def reduce_groups(df: DataFrame, keys: list[str], reducer: Callable[[tuple, list
     """
     out = _struct(df, schema)
     if combine is not None:
-        df = df.mapInPandas(_combine_partition(keys, combine, df.columns), df.schema)
+        df = df.mapInArrow(_combine_partition(keys, combine, df.schema), df.schema)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(n, *keys).sortWithinPartitions(*keys)
-    return ordered.mapInPandas(_reduce_sorted_partition(keys, reducer, out.fieldNames()), out)
+    return ordered.mapInArrow(_reduce_sorted_partition(keys, reducer, out), out)
 
 
 def map_reduce(df: DataFrame, mapper: Callable[[dict], Iterable], reducer: Callable,
-               map_schema: str, reduce_schema: str, combine: bool = True) -> DataFrame:
+               map_schema: str, reduce_schema: str, combiner: Callable | None = None) -> DataFrame:
     """Run a user ``mapper`` per row and a user ``reducer`` once per key (first column).
 
     The mapper yields (key, value) tuples; the reducer gets ``(key, values)`` and
-    yields output tuples.  With ``combine`` the reducer doubles as the combiner,
-    which needs an associative reducer (a sum, a max, ...).
+    yields output tuples.  It is called once per key with all values.  A ``combiner``
+    takes ``(key, values)`` too and yields (key, value) tuples; it may run on any part
+    of a key's values before the shuffle, any number of times.
     """
     mapped = flat_map_rows(df, mapper, map_schema)
     key, value = mapped.columns[0], mapped.columns[1]
 
-    def as_rows(k, rows):
-        return reducer(k[0], (r[value] for r in rows))
+    def over_values(fn):
+        return lambda k, rows: fn(k[0], (r[value] for r in rows))
 
-    return reduce_groups(mapped, [key], as_rows, reduce_schema,
-                         combine=as_rows if combine else None)
+    return reduce_groups(mapped, [key], over_values(reducer), reduce_schema,
+                         combine=over_values(combiner) if combiner else None)
 
 
 def _script_command(spark, script: str, interpreter: str | None) -> str:
-    """Command line running a script shipped with ``addFile``.
+    """Ship a script with ``addFile`` and return the command line that runs it.
 
-    Executors fetch added files into their working directory, where the command
-    runs; in local mode the one process keeps them in its own files folder.
+    The shipped name holds a hash of the content, so scripts of the same name stay
+    apart.  Executors fetch added files into their working directory, where the
+    command runs; in local mode the one process keeps them in its own files folder.
     """
-    name = os.path.basename(script)
+    with open(script, "rb") as file:
+        name = f"{hashlib.sha256(file.read()).hexdigest()[:16]}-{os.path.basename(script)}"
+    if name not in {os.path.basename(p) for p in spark.sparkContext.listFiles}:
+        spark.sparkContext.addFile(shutil.copy(script, os.path.join(tempfile.mkdtemp(prefix="script-"), name)))
     if spark.sparkContext.master.startswith("local"):
         return f"{interpreter or sys.executable} {SparkFiles.get(name)}"
     return f"{interpreter or 'python3'} {name}"
@@ -178,16 +174,13 @@ def script_map_reduce(df: DataFrame, text: str, mapper_script: str, reducer_scri
     locally (``SORT BY``), before the shuffle, as a Hadoop combiner would.
     """
     spark = df.sparkSession
-    existing = {os.path.basename(p) for p in spark.sparkContext.listFiles}
-    for path in (mapper_script, reducer_script):
-        if os.path.basename(path) not in existing:
-            spark.sparkContext.addFile(path)
     mapper = _script_command(spark, mapper_script, interpreter)
     reducer = _script_command(spark, reducer_script, interpreter)
     suffix = abs(hash((mapper_script, reducer_script, id(df)))) % 10**8
     src = f"script_input_{suffix}"
     df.select(F.col(text).alias("text")).createOrReplaceTempView(src)
-    tab = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t'"
+    # A null mark that no text holds: the usual one, \\N, can be a word.
+    tab = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' NULL DEFINED AS '\\u0001'"
     mapped = (f"SELECT TRANSFORM(text) {tab} USING '{mapper}' AS (key STRING, value STRING) {tab} "
               f"FROM {src}")
     if combine:

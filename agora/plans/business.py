@@ -100,7 +100,7 @@ def city_avg_price(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = output_dir(spark, out_dir, "city_avg_price")
     result = materialize(spark, ops.city_avg_price(_businesses(spark, data_dir)), f"{out}/result")
     write_report(_line(result, "avg_price", "%.2f"), f"{out}/report", "line", ops.city_price_order())
-    return result
+    return result.orderBy(*ops.city_price_order())
 
 
 def city_price_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +127,7 @@ def city_median_closing(spark: SparkSession, data_dir: str, out_dir: str | None
                          f"{out}/result")
     write_report(_line(result, "closing_time", "%s"), f"{out}/report", "line",
                  ops.city_closing_order())
-    return result
+    return result.orderBy(*ops.city_closing_order())
 
 
 def city_median_closing_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from agora.ml import text_models as tm
 from agora.operators.reviews import labelled_reviews
 from agora.plans._io import materialize, output_dir
 from agora.plans.products import product_records
-from agora.sources.tables import LINES_PER_PARTITION, read_table, spread_small_scan
+from agora.sources.tables import read_table
 
 # SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
 _LABELLED = """
@@ -49,12 +49,8 @@ FROM tf JOIN d USING (term), n
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled reviews (``review_id, stars, text, label, sentiment``).
-
-    Every job on them tokenizes the text, so a small scan is spread over all cores.
-    """
-    return labelled_reviews(spread_small_scan(read_table(spark, data_dir, "reviews"),
-                                               LINES_PER_PARTITION))
+    """Labelled reviews (``review_id, stars, text, label, sentiment``)."""
+    return labelled_reviews(read_table(spark, data_dir, "reviews"))
 
 
 def _split_reviews(spark, data_dir, train=0.7, seed=0):
@@ -101,7 +97,7 @@ def _fit_features(data: DataFrame, estimator, text: str, key: str, num_features:
 
 def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
               label_shift: float = 0.0, cast: str = "double",
-              num_features: int = 1 << 16) -> DataFrame:
+              num_features: int = tm.NUM_FEATURES) -> DataFrame:
     """Fit ``estimator`` on the training split, save it, and report both splits.
 
     The text is featurized once (feature stages fitted on the training split)
@@ -139,7 +135,7 @@ def star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_dir(spark, out_dir, "star_classifier")
     data = _split_reviews(spark, data_dir).withColumn("label", F.col("stars") - 1.0)
     return _classify(spark, data, tm.naive_bayes(model_type="complement"), "text", "review_id",
-                     out, label_shift=1.0, num_features=1 << 18)
+                     out, label_shift=1.0)
 
 
 def predict_labels(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -156,7 +152,7 @@ def predict_labels(spark: SparkSession, data_dir: str, model_path: str | None =
         preds = PipelineModel.load(model_path).transform(data)
         rows = None
     else:
-        _, fitted, rows = _fit_features(data, tm.logistic(), "text", "review_id", 1 << 16)
+        _, fitted, rows = _fit_features(data, tm.logistic(), "text", "review_id", tm.NUM_FEATURES)
         preds = fitted.transform(rows)
     try:
         return materialize(spark, preds.select("review_id", F.col("label").alias("actual"),
@@ -190,7 +186,7 @@ def product_score_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     out = output_dir(spark, out_dir, "product_score_classifier")
     data = _product_text(spark, data_dir).withColumn("label", F.col("Score").cast("double") - 1.0)
     return _classify(spark, data, tm.naive_bayes(model_type="complement"), "doc", "Id", out,
-                     label_shift=1.0, cast="int", num_features=1 << 18)
+                     label_shift=1.0, cast="int")
 
 
 def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -209,7 +205,7 @@ def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | No
                .filter(F.col("label").isNotNull())
                .withColumn("doc", F.concat_ws(" ", "Summary", "Text")))
     data = tm.with_split(records, "Id", 0.8, 0).withColumn("key", F.col("Id"))
-    features, rows = tm.featurize(data, "doc", 1 << 16, ["key", "split", "label"])
+    features, rows = tm.featurize(data, "doc", tm.NUM_FEATURES, ["key", "split", "label"])
     try:
         reg = tm.choose_ridge(rows, "label")
         fitted = tm.linear_regression(reg).fit(rows.filter(F.col("split") == "train"))

@@ -17,7 +17,7 @@ from agora.plans._io import materialize, output_dir
 from agora.plans._sql import PUNCT, STOP_LIST
 from agora.sources.sinks import write_report
 from agora.sources.json_records import parse_json_lines
-from agora.sources.tables import LINES_PER_PARTITION, SCHEMAS, read_table, spread_small_scan
+from agora.sources.tables import SCHEMAS, read_table
 
 # SQL statements (DuckDB dialect, tables as views) of what the jobs compute, used by the tests.
 VALID_REVIEWS_SQL = """
@@ -155,7 +155,7 @@ def pessimistic_users(spark: SparkSession, data_dir: str, k: int = 100,
 
 def negative_descriptors(spark: SparkSession, data_dir: str, k: int = 250) -> DataFrame:
     """The ``k`` words most over-represented in negative reviews."""
-    reviews = spread_small_scan(_reviews(spark, data_dir), LINES_PER_PARTITION)
+    reviews = _reviews(spark, data_dir)
     valid = (reviews.select("review_id", "user_id", "business_id", "stars", "text")
              .filter(ops.valid_review_filter()).distinct())
     return ops.negative_descriptors(valid, k)

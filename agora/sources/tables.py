@@ -33,52 +33,18 @@ SCHEMAS = {
 }
 
 
-# Raw line tables: every job that reads them parses or tokenizes each line.
-TEXT_TABLES = {"post_lines", "friend_lines", "product_review_lines", "corpus_lines"}
-
-
-# Lines per partition when a small line table is spread: parsing or tokenizing
-# ten thousand lines is a task of a fraction of a second.
-LINES_PER_PARTITION = 10_000
-
-
-def spread_small_scan(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over more cores when its scan yields fewer partitions than cores.
-
-    Parsing, tokenizing and model fitting are CPU-bound per row, and a small table
-    stored as one Parquet row group is read by a single task, which would then do
-    all of that work alone.  With ``rows_per_partition`` the target is one
-    partition per that many rows (a Parquet row count comes from file metadata),
-    so a medium table on a large cluster is not cut into many tiny tasks;
-    without it, every core gets a partition.  A scan with at least one partition
-    per core (any large input) is returned unchanged, so no shuffle is added at
-    scale.  Filters and column selections applied later are still pushed below
-    the exchange into the scan, and the round-robin exchange sorts locally first,
-    so a retried task sends every row to the same partition as before.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    target = cores
-    if rows_per_partition:
-        target = min(cores, max(1, -(-df.count() // rows_per_partition)))
-    return df.repartition(target) if target > current else df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
 
-    Raw line tables are spread over all cores when their scan is smaller than
-    that (see ``spread_small_scan``); jobs that tokenize the text of another
-    table spread it themselves.
+    ``partitions`` deals the rows out again, for a small file whose few row groups
+    would leave most cores idle; by default the scan's own partitions are kept.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    return spread_small_scan(df, LINES_PER_PARTITION) if name in TEXT_TABLES else df
+    return df.repartition(partitions) if partitions else df

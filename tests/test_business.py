@@ -5,7 +5,7 @@ import pytest
 from agora.ml import cluster as km
 from agora.operators import business as ops
 from agora.plans import business as jobs
-from conftest import assert_same, duckdb_rows, rows_of
+from result_rows import assert_same, duckdb_rows, rows_of
 
 BIZ = ("business_id string, city string, state string, attributes string, hours string, "
        "stars double, latitude double, longitude double")

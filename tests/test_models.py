@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from agora.ml import text_models as tm
 from agora.plans import models as jobs
-from conftest import assert_same, duckdb_rows, rows_of
+from result_rows import assert_same, duckdb_rows, rows_of
 
 
 @pytest.mark.parametrize("name", ["train_test_split", "term_frequencies", "tfidf_weights"])

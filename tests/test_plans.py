@@ -65,7 +65,7 @@ def test_split_is_disjoint_and_complete(spark, sf001):
                                  "posts.daily_top_poster", "business.top_checkin_state"])
 def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job):
     import importlib
-    from conftest import rows_of
+    from result_rows import rows_of
     module, fn = job.split(".")
     run = getattr(importlib.import_module(f"agora.plans.{module}"), fn)
     old = spark.conf.get("spark.sql.shuffle.partitions")

@@ -2,7 +2,7 @@ import pytest
 
 from agora.plans import products as jobs
 from agora.sources.product_reviews import PRODUCT_REVIEW_HEADER, parse_product_reviews
-from conftest import assert_same, duckdb_rows, rows_of
+from result_rows import assert_same, duckdb_rows, rows_of
 
 # Made-up CSV lines for the test, including broken ones.
 LINES = [

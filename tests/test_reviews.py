@@ -4,7 +4,7 @@ from pyspark.sql import Row
 
 from agora.operators import reviews as ops
 from agora.plans import reviews as jobs
-from conftest import assert_same, duckdb_rows, rows_of
+from result_rows import assert_same, duckdb_rows, rows_of
 
 
 def test_pessimistic_users_golden(spark):

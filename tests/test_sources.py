@@ -32,15 +32,15 @@ def test_json_records_inferred(spark, tmp_path):
     assert quarantine.count() == 0
 
 
-def test_spread_small_scan_sizes_by_rows_and_leaves_large_scans(spark):
-    from agora.sources.tables import spread_small_scan
+def test_reading_a_table_keeps_its_partitions_unless_told(spark, sf0001):
+    from agora.sources.tables import read_table
+    table = read_table(spark, sf0001, "post_lines")
+    assert table.rdd.getNumPartitions() == 1
+    assert read_table(spark, sf0001, "post_lines", partitions=3).rdd.getNumPartitions() == 3
+
+
+def test_fit_partitions_grow_with_rows_beyond_the_cores(spark):
+    from agora.ml.sizing import partitions_for
     cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 25000, numPartitions=1)
-    sized = spread_small_scan(one, 10_000)
-    assert sized.rdd.getNumPartitions() == min(cores, 3)
-    assert sorted(r.id for r in sized.collect()) == list(range(25000))
-    assert spread_small_scan(one).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, numPartitions=cores)
-    assert spread_small_scan(wide, 10_000) is wide
-    tiny = spark.range(0, 10, numPartitions=1)
-    assert spread_small_scan(tiny, 10_000) is tiny
+    assert partitions_for(50_000 * 100 * cores, 50_000) == 100 * cores
+    assert partitions_for(0, 50_000) == 1

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from agora.plans import posts as batch_jobs
 from agora.plans import streams as jobs
 from agora.streaming import posts as streams
-from conftest import assert_same, duckdb_rows, rows_of
+from result_rows import assert_same, duckdb_rows, rows_of
 
 
 def _month_files(src, folder):
