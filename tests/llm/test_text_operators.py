@@ -185,7 +185,7 @@ def test_winnowing_keeps_the_rightmost_minimum(spark, docs, monkeypatch):
 
 
 def test_line_dedup(spark, docs):
-    line = "a long line about the river that runs over old stones and under new bridges to the sea"
+    line = " ".join(f"word{k}" for k in range(80))
     rows = [(1, f"{line}\nfirst"), (2, f"second\n\n{line.upper()}\n{line}!"), (3, None), (4, "first"), (5, "|\n| |")]
     table = spark.createDataFrame([(i, t, "kept", 5, 6, 7) for i, t in rows], SCHEMA)
     left = line_dedup.drop_repeated_lines(table, radius=16, blocks=17)
