@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from agora.llm.common import slices
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
 
@@ -65,14 +67,18 @@ def fingerprint(text: Column | str, *, gram: int = 12, window: int = 36) -> Colu
     Positions count code points from 0.  Null and empty texts have empty fingerprints;
     equal texts have equal ones.
     """
+    def prints(texts: pa.Array) -> pa.Array:
+        found = [winnow(t or "", gram, window) for t in texts.to_pylist()]
+        offsets = pa.array(np.cumsum([0, *(len(h) for h, _ in found)]), pa.int32())
+        none = [np.empty(0, np.int64)]
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(none + [f[k] for f in found])))
+             for k in (0, 1)], ["hashes", "positions"])
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [winnow(t or "", gram, window) for t in texts.to_pylist()]
-            offsets = pa.array(np.cumsum([0, *(len(h) for h, _ in found)]), pa.int32())
-            none = [np.empty(0, np.int64)]
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(none + [f[k] for f in found])))
-                 for k in (0, 1)], ["hashes", "positions"])
+            # In parts, so that few texts are held as Python objects at a time.
+            yield pa.concat_arrays([prints(part) for part in slices(texts, 2 << 20)] or [prints(texts)])
 
     return F.arrow_udf(run, "hashes array<bigint>, positions array<bigint>").asNondeterministic()(text)
 
