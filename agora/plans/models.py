@@ -189,13 +189,15 @@ def product_score_classifier(spark: SparkSession, data_dir: str, out_dir: str |
                      label_shift=1.0, cast="int")
 
 
-def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                           ) -> DataFrame:
+def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           num_features: int = 1 << 16) -> DataFrame:
     """Ridge regression of helpfulness from summary and text, with held-out error.
 
     The penalty is chosen on a slice of the training split; the model is then
-    fitted on the whole training split.  Writes ``<out>/metrics`` and
-    ``<out>/model``; returns ``(split, rmse, explained_variance, n)``.
+    fitted on the whole training split.  The candidate penalties are fitted side
+    by side, each with several dense vectors of ``num_features`` values per task,
+    hence fewer hash buckets than the classifiers use.  Writes ``<out>/metrics``
+    and ``<out>/model``; returns ``(split, rmse, explained_variance, n)``.
     """
     out = output_dir(spark, out_dir, "helpfulness_regression")
     records = (product_records(spark, data_dir)
@@ -205,7 +207,7 @@ def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | No
                .filter(F.col("label").isNotNull())
                .withColumn("doc", F.concat_ws(" ", "Summary", "Text")))
     data = tm.with_split(records, "Id", 0.8, 0).withColumn("key", F.col("Id"))
-    features, rows = tm.featurize(data, "doc", tm.NUM_FEATURES, ["key", "split", "label"])
+    features, rows = tm.featurize(data, "doc", num_features, ["key", "split", "label"])
     try:
         reg = tm.choose_ridge(rows, "label")
         fitted = tm.linear_regression(reg).fit(rows.filter(F.col("split") == "train"))
