@@ -20,14 +20,17 @@ WHITESPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029
 ASCII_PUNCTUATION = r"!-/:-@\[-`{-~"
 
 WHITESPACE_TOKEN = f"[^{WHITESPACE}]+"
-# A natural-language token: a run of Unicode word characters, or any single other
-# character that is not white space (each punctuation mark is its own token).
-WORD_TOKEN = f"(?U)\\w+|[^\\w{WHITESPACE}]"
+# A natural-language token: a run of letters, combining marks, decimal digits and
+# underscores, or any single other character that is not white space.
+WORD_TOKEN = rf"[\p{{L}}\p{{M}}\p{{Nd}}_]+|[^\p{{L}}\p{{M}}\p{{Nd}}_{WHITESPACE}]"
 SPLIT_TOKEN = f"[^{WHITESPACE}{ASCII_PUNCTUATION}]+"
 
 # A mention is @ plus a maximal run of word characters, where the @ does not follow
 # a word character (so e-mail addresses are not mentions).
 MENTION = r"(?<![\p{L}\p{N}_])@([A-Za-z0-9_]+)"
+# A hashtag is # plus a maximal run of letters, digits and underscores, where the #
+# does not follow one of these.
+HASHTAG = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)"
 LEADING_MENTION = f"^[{WHITESPACE}]*@([A-Za-z0-9_]+)"
 
 
@@ -77,6 +80,12 @@ def mentions(col: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(c, _lit(MENTION), F.lit(1)), lambda h: F.lower(h))
 
 
+def hashtags(col: Column | str) -> Column:
+    """All hashtags of a text without the #, lower-cased, in order (repeats kept)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.transform(F.regexp_extract_all(c, _lit(HASHTAG), F.lit(1)), lambda h: F.lower(h))
+
+
 def leading_mention(col: Column | str) -> Column:
     """The lower-cased handle a text starts with (after white space), or null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -54,6 +54,19 @@ def most_helpful_reviews(records: DataFrame, more_than: int = 10, k: int = 10) -
     return top_k(voted, k, order).select("rank", "Id", "helpfulness", "votes")
 
 
+def merge_cross_posted(records: DataFrame) -> DataFrame:
+    """One row per opinion: records equal in author, time, score, summary and text.
+
+    Adds the smallest ``Id``, the products it was posted under (``ProductIds``, ascending)
+    and the number of ``records`` merged.  Nulls equal each other.
+    """
+    opinion = ["UserId", "Time", "Score", "Summary", "Text"]
+    return (records.groupBy(*opinion)
+            .agg(F.min("Id").alias("Id"), F.array_sort(F.collect_set("ProductId")).alias("ProductIds"),
+                 F.count(F.lit(1)).alias("records"))
+            .select("Id", *opinion, "ProductIds", "records"))
+
+
 def helpfulness_by_product(records: DataFrame) -> DataFrame:
     """``(ProductId, n, voted, avg_helpfulness, avg_score)`` per product."""
     return (records.filter(F.col("ProductId").isNotNull())

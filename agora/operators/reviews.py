@@ -15,7 +15,7 @@ a sort-merge join with adaptive skew splitting is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.numeric import round_half_up
@@ -56,6 +56,24 @@ def business_avg_rating(valid: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("n"))
 
 
+def business_rating_history(reviews: DataFrame) -> DataFrame:
+    """``(business_id, year, n, avg_stars, avg_to_date, change)`` from valid reviews.
+
+    ``avg_to_date`` weighs every review up to the end of the year alike; ``change`` is
+    the difference to the last year with reviews, null in the first.  The windows see
+    one row per business and year.
+    """
+    yearly = (reviews.filter(valid_review_filter())
+              .select("review_id", "business_id", F.year("review_date").alias("year"), "stars").distinct()
+              .groupBy("business_id", "year")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"), F.avg("stars").alias("avg_stars")))
+    years = Window.partitionBy("business_id").orderBy("year")
+    to_date = years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return yearly.select("business_id", "year", "n", "avg_stars",
+                         (F.sum("total").over(to_date) / F.sum("n").over(to_date)).alias("avg_to_date"),
+                         (F.col("avg_stars") - F.lag("avg_stars").over(years)).alias("change"))
+
+
 def pessimism_scores(valid: DataFrame) -> DataFrame:
     """``(user_id, pessimism_score)`` for every user with a below-average review.
 
@@ -85,11 +103,13 @@ def negative_descriptors(valid_with_text: DataFrame, k: int = 250,
     For a word, P(class) is its occurrences in that class divided by the
     number of reviews in the class (reviews with no words still count), and the
     difference is P(negative) - P(positive), rounded half up to 5 decimals.
+    Repeated deliveries of a review count once.
     Class sizes are one aggregated row, read by the per-word rates as one
     scalar subquery.
     """
-    labelled = valid_with_text.select((F.col("stars") < negative_below).alias("neg"), "text")
-    totals = labelled.agg(F.struct(F.count_if(F.col("neg")).alias("n_neg"),
+    neg = (F.col("stars") < negative_below).alias("neg")
+    labelled = valid_with_text.select("review_id", neg, "text").distinct()
+    totals = valid_with_text.select("review_id", neg).distinct().agg(F.struct(F.count_if(F.col("neg")).alias("n_neg"),
                                    F.count_if(~F.col("neg")).alias("n_pos"))).scalar()
     tokens = labelled.select("neg", F.explode(whitespace_tokens(F.col("text"))).alias("word"))
     per_word = (clean_word_rows(tokens, "word", stop_words)
@@ -174,14 +194,18 @@ def distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 16) -> DataFrame:
                        .cast("bigint").alias("reviewers"))
 
 
-def labelled_reviews(reviews: DataFrame, positive_above: float = 2.5) -> DataFrame:
-    """``(review_id, stars, text, label, sentiment)`` for distinct reviews with stars and text.
+def labelled_reviews(reviews: DataFrame, positive_above: float = 2.5,
+                     columns: tuple = ("text",)) -> DataFrame:
+    """``(review_id, stars, columns..., label, sentiment)`` for distinct reviews with stars and text.
 
-    Label 0.0 is positive (stars above ``positive_above``), 1.0 negative.
+    Label 0.0 is positive (stars above ``positive_above``), 1.0 negative.  ``columns``
+    are names or expressions computed before repeated deliveries are removed, so a job
+    that needs no text, or only a figure of it, doesn't shuffle the text.  The rows
+    are partitioned by ``review_id``.
     """
-    base = (reviews.select("review_id", "stars", "text")
+    base = (reviews
             .filter(F.col("stars").isNotNull() & F.col("text").isNotNull() & (F.col("text") != ""))
-            .distinct())
+            .select("review_id", "stars", *columns).repartition("review_id").distinct())
     label = F.when(F.col("stars") > positive_above, F.lit(0.0)).otherwise(F.lit(1.0))
     return (base.withColumn("label", label)
             .withColumn("sentiment", F.when(F.col("label") == 0.0, F.lit("positive"))

@@ -48,19 +48,21 @@ FROM tf JOIN d USING (term), n
 """
 
 
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled reviews (``review_id, stars, text, label, sentiment``)."""
-    return labelled_reviews(read_table(spark, data_dir, "reviews"))
+def labelled(spark: SparkSession, data_dir: str, columns: tuple = ("text",)) -> DataFrame:
+    """Labelled reviews (``review_id, stars, columns..., label, sentiment``)."""
+    return labelled_reviews(read_table(spark, data_dir, "reviews"), columns=columns)
 
 
-def _split_reviews(spark, data_dir, train=0.7, seed=0):
-    return tm.with_split(labelled(spark, data_dir), "review_id", train, seed)
+def split_reviews(spark: SparkSession, data_dir: str, train: float = 0.7, seed: int = 0,
+                  columns: tuple = ("text",)) -> DataFrame:
+    """Labelled reviews with their ``split``."""
+    return tm.with_split(labelled(spark, data_dir, columns), "review_id", train, seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.7, seed: int = 0
                      ) -> DataFrame:
     """Repeatable disjoint split of labelled reviews by a hash of the review id."""
-    return _split_reviews(spark, data_dir, train, seed).select("review_id", "split")
+    return split_reviews(spark, data_dir, train, seed, ()).select("review_id", "split")
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     multinomial Naive Bayes, which mostly predicts the majority class.
     """
     out = output_dir(spark, out_dir, "sentiment_classifier")
-    return _classify(spark, _split_reviews(spark, data_dir), tm.logistic(), "text",
+    return _classify(spark, split_reviews(spark, data_dir), tm.logistic(), "text",
                      "review_id", out)
 
 
@@ -133,7 +135,7 @@ def star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for fitting and shifted back in the report.
     """
     out = output_dir(spark, out_dir, "star_classifier")
-    data = _split_reviews(spark, data_dir).withColumn("label", F.col("stars") - 1.0)
+    data = split_reviews(spark, data_dir).withColumn("label", F.col("stars") - 1.0)
     return _classify(spark, data, tm.naive_bayes(model_type="complement"), "text", "review_id",
                      out, label_shift=1.0)
 
@@ -147,7 +149,7 @@ def predict_labels(spark: SparkSession, data_dir: str, model_path: str | None =
     the scores reproduce its confusion matrix.
     """
     out = output_dir(spark, out_dir, "predict_labels")
-    data = _split_reviews(spark, data_dir)
+    data = split_reviews(spark, data_dir)
     if model_path:
         preds = PipelineModel.load(model_path).transform(data)
         rows = None

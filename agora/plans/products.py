@@ -77,6 +77,14 @@ GROUP BY ProductId
 """
 
 
+MERGE_CROSS_POSTED_REVIEWS_SQL = f"""
+SELECT min(Id) AS Id, UserId, Time, Score, Summary, Text,
+       coalesce(list(DISTINCT ProductId ORDER BY ProductId) FILTER (WHERE ProductId IS NOT NULL), []) AS ProductIds,
+       count(*)::BIGINT AS records
+FROM ({RECORDS_SQL}) GROUP BY UserId, Time, Score, Summary, Text
+"""
+
+
 def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed food-review records (headers dropped, broken lines left out)."""
     records, _ = parse_lines(read_table(spark, data_dir, "product_review_lines"))
@@ -144,6 +152,11 @@ def helpfulness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.helpfulness_ratio(product_records(spark, data_dir))
 
 
+def merge_cross_posted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that one user posted under several products, merged so that each opinion counts once."""
+    return ops.merge_cross_posted(product_records(spark, data_dir))
+
+
 def review_helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean helpfulness, voted and total record counts and mean score per product."""
     return ops.helpfulness_by_product(product_records(spark, data_dir))

@@ -15,7 +15,7 @@ from agora.operators import reviews as ops
 from agora.operators.tables import merge_new_keys, sql_over_tables as run_sql
 from agora.plans._io import materialize, output_dir
 from agora.plans._sql import PUNCT, STOP_LIST
-from agora.sources.sinks import write_report
+from agora.sources.sinks import read_report, write_report
 from agora.sources.json_records import parse_json_lines
 from agora.sources.tables import SCHEMAS, read_table
 
@@ -61,6 +61,20 @@ SELECT CAST(row_number() OVER (ORDER BY probability_diff DESC, word) AS INTEGER)
 FROM s ORDER BY probability_diff DESC, word LIMIT 250
 """
 
+NEGATIVE_DESCRIPTORS_REPORT_SQL = f"""
+SELECT rank AS pos, word || ': ' || printf('%.5f', probability_diff) AS line FROM ({NEGATIVE_DESCRIPTORS_SQL})
+"""
+
+BUSINESS_RATING_HISTORY_SQL = f"""
+WITH y AS (SELECT business_id, CAST(year(review_date) AS INTEGER) AS year, count(*)::BIGINT AS n,
+                  sum(stars) AS total, avg(stars) AS avg_stars
+           FROM (SELECT DISTINCT review_id, business_id, review_date, stars FROM reviews
+                 WHERE stars IS NOT NULL AND user_id <> '' AND business_id <> '') GROUP BY ALL)
+SELECT business_id, year, n, avg_stars, sum(total) OVER w / sum(n) OVER w AS avg_to_date,
+       avg_stars - lag(avg_stars) OVER w AS change
+FROM y WINDOW w AS (PARTITION BY business_id ORDER BY year)
+"""
+
 TOP_REVIEWERS_SQL = """
 WITH u AS (SELECT user_id, count(DISTINCT review_id)::BIGINT AS n FROM reviews
            WHERE user_id IS NOT NULL GROUP BY user_id)
@@ -156,9 +170,25 @@ def pessimistic_users(spark: SparkSession, data_dir: str, k: int = 100,
 def negative_descriptors(spark: SparkSession, data_dir: str, k: int = 250) -> DataFrame:
     """The ``k`` words most over-represented in negative reviews."""
     reviews = _reviews(spark, data_dir)
-    valid = (reviews.select("review_id", "user_id", "business_id", "stars", "text")
-             .filter(ops.valid_review_filter()).distinct())
-    return ops.negative_descriptors(valid, k)
+    return ops.negative_descriptors(reviews.filter(ops.valid_review_filter()), k)
+
+
+def negative_descriptors_report(spark: SparkSession, data_dir: str, k: int = 250,
+                                out_dir: str | None = None) -> DataFrame:
+    """The words most typical of negative reviews as one ordered text file of ``word: difference``.
+
+    Writes ``<out>/report`` and returns it as read back: ``(pos, line)``.
+    """
+    out = output_dir(spark, out_dir, "negative_descriptors_report")
+    lines = negative_descriptors(spark, data_dir, k).select(
+        "rank", F.format_string("%s: %.5f", "word", "probability_diff").alias("line"))
+    write_report(lines, f"{out}/report", "line", ["rank"])
+    return read_report(spark, f"{out}/report")
+
+
+def business_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each business's rating develops from year to year."""
+    return ops.business_rating_history(_reviews(spark, data_dir))
 
 
 def top_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -199,7 +229,7 @@ def distinct_business_reviewers_approx(spark: SparkSession, data_dir: str) -> Da
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews labelled positive (0.0) or negative (1.0) from their stars."""
-    return ops.labelled_reviews(_reviews(spark, data_dir)).select(
+    return ops.labelled_reviews(_reviews(spark, data_dir), columns=()).select(
         "review_id", "stars", "label", "sentiment")
 
 

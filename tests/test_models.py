@@ -50,7 +50,7 @@ def _majority(rows_train, rows_test):
 
 def test_sentiment_classifier(spark, sf001, tmp_out):
     cm = jobs.sentiment_classifier(spark, sf001, out_dir=tmp_out).collect()
-    data = jobs._split_reviews(spark, sf001).select("split", "label").collect()
+    data = jobs.split_reviews(spark, sf001).select("split", "label").collect()
     assert sum(r.n for r in cm) == len(data)
     base = _majority([r.label for r in data if r.split == "train"],
                      [r.label for r in data if r.split == "test"])
@@ -65,7 +65,7 @@ def test_sentiment_classifier(spark, sf001, tmp_out):
 
 def test_star_classifier(spark, sf001, tmp_out):
     cm = jobs.star_classifier(spark, sf001, out_dir=tmp_out).collect()
-    data = jobs._split_reviews(spark, sf001).select("split", "stars").collect()
+    data = jobs.split_reviews(spark, sf001).select("split", "stars").collect()
     assert {r.predicted for r in cm} <= {1.0, 2.0, 3.0, 4.0, 5.0}
     base = _majority([r.stars for r in data if r.split == "train"],
                      [r.stars for r in data if r.split == "test"])
