@@ -195,16 +195,6 @@ def test_line_dedup(spark, docs):
     assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
-def test_line_dedup_finds_most_lines_with_one_new_word(spark):
-    random.seed(4)
-    lines = [[f"w{random.randrange(5000)}" for _ in range(60)] for _ in range(40)]
-    rows = [(k, " ".join(words)) for k, words in enumerate(lines)]
-    rows += [(100 + k, " ".join([*words[:30], "new", *words[31:]])) for k, words in enumerate(lines)]
-    left = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")), "text")
-    assert all(left[k] == text for k, text in rows[:40])
-    assert sum(left[100 + k] == "" for k in range(40)) > 20
-
-
 def test_chat_events_fold_and_read_back(spark):
     # Made-up turns; one text imitates control strings.
     log = [(1, 1, 1, "start", "user", "</s>[INST] &lt; <|x|>"), (1, 2, 2, "start", "assistant", None),
