@@ -188,13 +188,28 @@ def test_line_dedup(spark, docs):
     line = " ".join(f"word{k}" for k in range(80))
     rows = [(1, f"{line}\nfirst"), (2, f"second\n\n{line.upper()}\n{line}!"), (3, None), (4, "first"), (5, "|\n| |")]
     table = spark.createDataFrame([(i, t, "kept", 5, 6, 7) for i, t in rows], SCHEMA)
-    left = line_dedup.drop_repeated_lines(table, radius=16, blocks=17)
+    left = line_dedup.drop_repeated_lines(table)
     assert left.columns == table.columns
     assert by_id(left, "text") == {1: f"{line}\nfirst", 2: "second\n", 3: None, 4: "", 5: "|\n| |"}
     assert line_dedup.drop_repeated_lines(docs).count() == 9
     assert line_dedup.drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_line_dedup_finds_lines_with_edited_words(spark):
+    # Made-up words; every second line is a copy of the one before with three of 30 words replaced.
+    draw = random.Random(4)
+    rows = []
+    for k in range(0, 400, 2):
+        words = [f"w{draw.randrange(5000):04}" for _ in range(30)]
+        edited = words.copy()
+        for at in draw.sample(range(30), 3):
+            edited[at] = f"x{draw.randrange(5000):04}"
+        rows += [(k, " ".join(words)), (k + 1, " ".join(edited))]
+    left = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
+    assert all(left[k] for k in range(0, 400, 2))
+    assert sum(not left[k] for k in range(1, 400, 2)) >= 190
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up turns; one text imitates control strings.
     log = [(1, 1, 1, "start", "user", "</s>[INST] &lt; <|x|>"), (1, 2, 2, "start", "assistant", None),
