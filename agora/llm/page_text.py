@@ -157,7 +157,7 @@ def content_region(wrapper: list[Field]) -> tuple[str, ...]:
     """Path of the element that holds the varying text (all text, if none varies).
 
     That is the outermost article or main element with most of it, or else the innermost
-    container with nine tenths of it; empty if there is no such element.
+    container with all of it; empty if there is no such element.
     """
     varying = [f for f in wrapper if f.text is None] or wrapper
     held: Counter[tuple[str, ...]] = Counter()
@@ -168,7 +168,7 @@ def content_region(wrapper: list[Field]) -> tuple[str, ...]:
     named = [p for p, n in held.items() if p[-1].partition(".")[0] in CONTENT_TAGS and 2 * n > total]
     if named:
         return min(named, key=len)
-    whole = [p for p, n in held.items() if p[-1].partition(".")[0] in CONTAINERS and 10 * n >= 9 * total]
+    whole = [p for p, n in held.items() if p[-1].partition(".")[0] in CONTAINERS and n == total]
     return max(whole, key=len, default=())
 
 

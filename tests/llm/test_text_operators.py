@@ -239,6 +239,13 @@ def test_page_text(spark):
     assert page_text.extract_text(table.where("false")).count() == 0
 
 
+def test_page_text_keeps_a_headline_outside_the_longest_element(spark):
+    rows = [(k, "https://a.example/x", f"<body><h1>Title {k}</h1><div>{f'long text {k} ' * 40}</div></body>")
+            for k in range(3)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n")[0] for r in got} == {k: f"Title {k}" for k in range(3)}
+
+
 def test_word_model_probabilities(spark, docs):
     got = by_id(word_model.score_texts(docs, F.col("doc_id") != 8), "n_tokens", "n_known", "train_tokens", "score")
     assert got[8][:2] == (10, 10) and got[3][:2] == (1, 1) and got[None][1] == 1
