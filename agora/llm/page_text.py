@@ -1,26 +1,28 @@
 """Main text of web pages by wrapper inference.
 
-Pages of one host come from one template.  A page is read as a stream of text blocks, each
-known by the elements around it.  Aligning the streams of a few pages of a host gives a
-union-free expression (a wrapper): fields in order, some optional, some in repeated groups,
-whose texts are constant or vary.  The element that holds the varying text is the host's
-content region, and the text of every page is read from there.
+Pages of one host come from a few templates; those of one template have their text in the
+same containers.  A page is read as a stream of text blocks, each known by the elements around
+it.  Aligning the streams of all pages of a template gives a union-free expression (a wrapper):
+fields in order, some optional, some in repeated groups, whose texts are constant or vary.  The
+element that holds the varying text is the template's content region, and the text of its pages
+is read from there.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from agora.plans._io import materialize
 from agora.session import fresh_output_dir
@@ -47,6 +49,8 @@ CONTAINERS = set("article main section div body td center".split())
 # Elements nested deeper than this add nothing to a block's path; their text stays.
 DEPTH = 200
 LONGEST_GROUP = 6
+# Wrappers that a task holds before it hands them on.
+HELD_WRAPPERS = 2000
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -105,7 +109,7 @@ def _is_noise(tag: str, attrs: str) -> bool:
 
 @dataclass(frozen=True)
 class Field:
-    """A place for text in a wrapper; ``text`` is None where it varies."""
+    """A place for text in a wrapper; ``text`` is a digest of it, or None where it varies."""
 
     path: tuple[str, ...]
     text: str | None
@@ -144,13 +148,32 @@ def align(wrapper: list[Field], page: list[Field]) -> list[Field]:
     return fold_repeats(out)
 
 
-def infer_wrapper(pages: list[str]) -> list[Field]:
-    """The wrapper of pages that share a template."""
-    wrapper: list[Field] | None = None
-    for page in pages:
-        fields = fold_repeats([Field(path, text, len(text)) for path, text in blocks(page)])
-        wrapper = fields if wrapper is None else align(wrapper, fields)
-    return wrapper or []
+def _digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+
+
+def page_fields(found: list[tuple[tuple[str, ...], str]]) -> list[Field]:
+    """The wrapper of a single page, given its blocks."""
+    return fold_repeats([Field(path, _digest(text), len(text)) for path, text in found])
+
+
+def template(found: list[tuple[tuple[str, ...], str]]) -> str:
+    """Digest of the containers that hold the text of a page, given its blocks."""
+    frames = set()
+    for path in {path for path, _ in found}:
+        depth = len(path)
+        while depth and path[depth - 1].partition(".")[0] not in CONTAINERS:
+            depth -= 1
+        frames.add(path[:depth])
+    return _digest(json.dumps(sorted(frames)))
+
+
+def merge_wrappers(wrappers: Iterable[list[Field]]) -> list[Field]:
+    """One wrapper that covers the pages of all."""
+    merged: list[Field] | None = None
+    for wrapper in wrappers:
+        merged = wrapper if merged is None else align(merged, wrapper)
+    return merged or []
 
 
 def content_region(wrapper: list[Field]) -> tuple[str, ...]:
@@ -172,48 +195,81 @@ def content_region(wrapper: list[Field]) -> tuple[str, ...]:
     return max(whole, key=len, default=())
 
 
-def main_text(page: str, region: tuple[str, ...]) -> str:
+def main_text(page: str, region: tuple[str, ...] | None) -> str:
     """Blocks of a page inside the region, joined by blank lines.
 
-    A page without text there is read from a region of its own.
+    A page without a region, or without text there, is read from a region of its own.
     """
     found = list(blocks(page))
-    inside = [text for path, text in found if path[:len(region)] == region]
+    inside = [text for path, text in found if path[:len(region)] == region] if region is not None else []
     if not inside and found:
         region = content_region([Field(path, None, len(text)) for path, text in found])
         inside = [text for path, text in found if path[:len(region)] == region]
     return "\n\n".join(inside)
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", *,
-                 template_pages: int = 8) -> DataFrame:
+def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Wrappers of the pages that a task reads, one for each host and template."""
+    held: dict[tuple[str, str], list[Field]] = {}
+    pages: Counter[tuple[str, str]] = Counter()
+
+    def hand_on() -> pa.RecordBatch:
+        rows = [(*key, pages[key], json.dumps([astuple(f) for f in wrapper])) for key, wrapper in held.items()]
+        held.clear()
+        pages.clear()
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                          ["of", "made", "pages", "wrapper"])
+
+    for batch in batches:
+        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = list(blocks(page.as_py()))
+            key = host, template(found)
+            held[key] = align(held[key], page_fields(found)) if key in held else page_fields(found)
+            pages[key] += 1
+            if len(held) >= HELD_WRAPPERS:
+                yield hand_on()
+    yield hand_on()
+
+
+def _region(group: pd.DataFrame) -> pd.DataFrame:
+    """The content region of a template from its partial wrappers."""
+    wrappers = [[Field(tuple(path), *rest) for path, *rest in json.loads(w)] for w in sorted(group["wrapper"])]
+    return pd.DataFrame({"of": [group["of"].iloc[0]], "made": [group["made"].iloc[0]],
+                         "region": [list(content_region(merge_wrappers(wrappers)))]})
+
+
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with their main ``text`` (a column of this name is replaced).
 
-    Wrappers are inferred from up to ``template_pages`` pages of each host, chosen by a hash
-    of their id.  Null and empty pages have an empty text; pages without a host in their
-    url share a wrapper.
+    Wrappers are inferred from all pages of each host and template: each task aligns the
+    pages it reads, and these partial wrappers are merged.  Null and empty pages have an
+    empty text; pages without a host in their url count as one host.
     """
     spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    by_hash = Window.partitionBy("host").orderBy(F.xxhash64("id"), "html")
-    chosen = (pages.select(F.col(id_col).alias("id"), host.alias("host"), F.col(html_col).alias("html"))
-              .where("html != ''").withColumn("rank", F.row_number().over(by_hash))
-              .where(F.col("rank") <= template_pages).select("host", "html"))
-
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        region = content_region(infer_wrapper(sorted(group["html"])))
-        return pd.DataFrame({"of": [group["host"].iloc[0]], "region": [list(region)]})
-
-    # Written out, so that the join knows its size before it starts.
-    regions = materialize(spark, chosen.groupBy("host").applyInPandas(infer, "of string, region array<string>"),
+    partial = (pages.select(host.alias("host"), F.col(html_col).alias("html")).where("html != ''")
+               .mapInArrow(_partial_wrappers, "of string, made string, pages bigint, wrapper string"))
+    # Written out, so that pages are aligned once and the join knows its size before it starts.
+    partial = materialize(spark, partial, fresh_output_dir(spark, "page-wrappers"))
+    # A page alone in its template is read from a region of its own.
+    shared = partial.groupBy("of", "made").agg(F.sum("pages").alias("n")).where("n > 1").select("of", "made")
+    regions = materialize(spark, partial.join(shared, ["of", "made"], "left_semi").groupBy("of", "made")
+                          .applyInPandas(_region, "of string, made string, region array<string>"),
                           fresh_output_dir(spark, "page-regions"))
 
+    def name(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for html in batches:
+            yield pa.array([template(list(blocks(page.as_py() or ""))) for page in html], pa.string())
+
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for html, region in batches:
-            yield pa.array([main_text(page or "", tuple(path or ())) for page, path in
-                            zip(html.to_pylist(), region.to_pylist())], pa.string())
+            yield pa.array([main_text(page.as_py() or "", None if path is None else tuple(path)) for page, path in
+                            zip(html, region.to_pylist())], pa.string())
 
+    made = F.arrow_udf(name, "string").asNondeterministic()(F.col(f"row.{html_col}"))
     text = F.arrow_udf(read, "string").asNondeterministic()(F.col(f"row.{html_col}"), F.col("region"))
     kept = [F.col(f"row.{c}") for c in pages.columns if c.lower() != "text"]
-    return (pages.select(F.struct("*").alias("row"), host.alias("host"))
-            .join(regions, F.col("host") == F.col("of"), "left").select(*kept, text.alias("text")))
+    return (pages.select(F.struct("*").alias("row"), host.alias("host")).withColumn("template", made)
+            .join(regions, (F.col("host") == F.col("of")) & (F.col("template") == F.col("made")), "left")
+            .select(*kept, text.alias("text")))

@@ -246,6 +246,15 @@ def test_page_text_keeps_a_headline_outside_the_longest_element(spark):
     assert {r.page_id: r.text.split("\n\n")[0] for r in got} == {k: f"Title {k}" for k in range(3)}
 
 
+def test_page_text_reads_each_template_of_a_host_from_its_own_region(spark):
+    rows = [(k, "https://a.example/x", f"<body><div class=top>story {k} {'and more ' * 20}</div></body>")
+            for k in range(40)]
+    rows += [(k, "https://a.example/y", f"<body><div class=top>teaser {k}</div><div class=text>report {k}</div></body>")
+             for k in range(40, 42)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got if r.page_id >= 40} == {k: f"teaser {k}\n\nreport {k}" for k in (40, 41)}
+
+
 def test_word_model_probabilities(spark, docs):
     got = by_id(word_model.score_texts(docs, F.col("doc_id") != 8), "n_tokens", "n_known", "train_tokens", "score")
     assert got[8][:2] == (10, 10) and got[3][:2] == (1, 1) and got[None][1] == 1
