@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import contamination, language, line_dedup, page_text, pieces, quality, simhash, word_model
+from agora.llm import contamination, language, line_dedup, page_text, pieces, quality, sharding, simhash, word_model
 from agora.llm.common import checksum_rest, read_table
 
 
@@ -77,3 +77,12 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = word_model.score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def shuffled_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
+    """Every document's place in a uniform shuffle over shards of equal row counts."""
+    placed = sharding.shuffle_into_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
