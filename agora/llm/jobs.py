@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import contamination, language, line_dedup, page_text, pieces, quality, sharding, simhash, word_model
+from agora.llm import contamination, language, line_dedup, page_text, pieces, quality, sharding, simhash, whitening, word_model
 from agora.llm.common import checksum_rest, read_table
 
 
@@ -86,3 +86,20 @@ def shuffled_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> Dat
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
                          F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """The leading whitened components of every embedding, in steps of 1/64 above a large offset."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = (read_table(spark, sf_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+               .select("vec_id", steps.alias("x")))
+    model = whitening.fit(vectors, "x", components)
+    sums = F.lit(list(model.sums)).cast("array<bigint>")
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    deviation = F.aggregate(F.zip_with("x", sums, lambda x, s: x * model.n - s), F.lit(0).cast("bigint"),
+                            lambda total, d: total + d * d)
+    return (whitening.whiten(vectors, "x", model)
+            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(shares, F.col("at")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error")))
