@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import contamination, language, line_dedup, page_text, pieces, quality, sharding, simhash, whitening, word_model
+from agora.llm import (contamination, language, line_dedup, page_text, phrases, pieces, quality, sharding, simhash,
+                       whitening, word_model)
 from agora.llm.common import checksum_rest, read_table
 
 
@@ -103,3 +104,8 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32)
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
                     "whitened", F.get(shares, F.col("at")).alias("explained"),
                     F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error")))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of the documents whose words belong together most, for each language."""
+    return phrases.collocations(phrases.frequent_phrases(read_table(spark, sf_dir, "documents")))
