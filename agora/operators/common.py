@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from agora.session import fresh_output_dir
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank`` column.
@@ -46,3 +48,14 @@ def valid_records(df: DataFrame, required: list[str], keep: list[str] | None = N
     for col in required:
         cond = cond & present(df, col)
     return df.filter(cond).select(*(keep or required))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the session's shared folder, and read back.
+
+    For tables that several later steps read: they are computed once, and a lost executor
+    costs only another read.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -84,6 +84,15 @@ SELECT min(Id) AS Id, UserId, Time, Score, Summary, Text,
 FROM ({RECORDS_SQL}) GROUP BY UserId, Time, Score, Summary, Text
 """
 
+PRODUCTS_REVIEWED_TOGETHER_SQL = f"""
+WITH r AS (SELECT DISTINCT UserId, ProductId FROM ({RECORDS_SQL}) WHERE UserId IS NOT NULL AND ProductId IS NOT NULL),
+c AS (SELECT a.ProductId, b.ProductId AS other_product, count(*)::BIGINT AS reviewers
+      FROM r a JOIN r b ON a.UserId = b.UserId AND a.ProductId <> b.ProductId GROUP BY ALL)
+SELECT ProductId, CAST(row_number() OVER w AS INTEGER) AS rank, other_product, reviewers FROM c
+WINDOW w AS (PARTITION BY ProductId ORDER BY reviewers DESC, other_product)
+QUALIFY row_number() OVER w <= 10
+"""
+
 
 def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed food-review records (headers dropped, broken lines left out)."""
@@ -160,3 +169,8 @@ def merge_cross_posted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean helpfulness, voted and total record counts and mean score per product."""
     return ops.helpfulness_by_product(product_records(spark, data_dir))
+
+
+def products_reviewed_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` other products that most of its reviewers have also reviewed."""
+    return ops.reviewed_together(product_records(spark, data_dir), k)

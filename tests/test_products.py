@@ -1,5 +1,9 @@
+import random
+from collections import Counter
+
 import pytest
 
+from agora.operators import products as ops
 from agora.plans import products as jobs
 from agora.sources.product_reviews import PRODUCT_REVIEW_HEADER, parse_product_reviews
 from result_rows import assert_same, duckdb_rows, rows_of
@@ -32,7 +36,8 @@ def test_parse_lines(spark):
 @pytest.mark.parametrize("name", [
     "parse_product_reviews", "helpfulness_ratio", "review_text_by_id", "product_five_star_count",
     "distinct_product_reviewers", "most_active_reviewer", "top_rated_products",
-    "most_helpful_reviews", "review_helpfulness_by_product"])
+    "most_helpful_reviews", "review_helpfulness_by_product",
+    "products_reviewed_together"])
 def test_product_jobs_match_sql(spark, sf001, name):
     got = getattr(jobs, name)(spark, sf001)
     assert_same(rows_of(got), duckdb_rows(getattr(jobs, name.upper() + "_SQL"), sf001,
@@ -46,3 +51,21 @@ def test_five_star_count_for_a_present_product(spark, sf001):
     exact = jobs.product_records(spark, sf001).filter(
         f"ProductId = '{rec.ProductId}' AND Score = 5").count()
     assert n == exact
+
+
+@pytest.mark.parametrize("most_products", [0, 3, 12, 1000])
+def test_reviewed_together_with_a_user_who_reviewed_everything(spark, most_products):
+    random.seed(4)
+    products = [f"p{n:02}" for n in range(40)]
+    rows = [("all", p) for p in products] + [("half", p) for p in products[::2]] + [(None, "p01"), ("u1", None)]
+    rows += [(f"u{random.randrange(25)}", random.choice(products)) for _ in range(120)]
+    together = Counter((a, b) for user in {u for u, p in rows if u and p} for a in {p for u, p in rows if u == user and p}
+                       for b in {p for u, p in rows if u == user and p} if a != b)
+    expected = []
+    for product in products:
+        best = sorted((-n, b) for (a, b), n in together.items() if a == product)[:10]
+        expected += [(product, rank, b, -n) for rank, (n, b) in enumerate(best, 1)]
+    records = spark.createDataFrame(rows, "UserId string, ProductId string")
+    got = ops.reviewed_together(records, 10, most_products)
+    assert sorted(map(tuple, got.collect())) == expected
+    assert ops.reviewed_together(records.where("false")).count() == 0
