@@ -11,8 +11,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.numeric import hash_fraction
+from agora.ml import recommend as rec
 from agora.ml import text_models as tm
-from agora.operators.reviews import labelled_reviews
+from agora.operators.reviews import labelled_reviews, valid_reviews
 from agora.plans._io import materialize, output_dir
 from agora.plans.products import product_records
 from agora.sources.tables import read_table
@@ -218,3 +220,26 @@ def helpfulness_regression(spark: SparkSession, data_dir: str, out_dir: str | No
         return materialize(spark, metrics, f"{out}/metrics")
     finally:
         rows.unpersist()
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` businesses that each reviewer would probably rate highest among those they haven't reviewed.
+
+    A tenth of the ratings is kept out of training.  Writes the model (``<out>/model``), its
+    error on those ratings beside that of always predicting the training mean
+    (``<out>/error``) and the recommendations (``<out>/recommendations``).
+    """
+    out = output_dir(spark, out_dir, "recommend_businesses")
+    ratings = materialize(spark, valid_reviews(read_table(spark, data_dir, "reviews"))
+                          .groupBy(F.col("user_id").alias("user"), F.col("business_id").alias("item"))
+                          .agg(F.avg("stars").alias("stars")), f"{out}/ratings")
+    held_out = hash_fraction(F.concat_ws("|", "user", "item")) < 0.1
+    model = rec.fit(ratings, held_out)
+    model.save(f"{out}/model")
+    error = [F.sqrt(F.avg((F.col("stars") - guess) ** 2)) for guess in (F.col("predicted"), F.lit(model.mean))]
+    (model.predict(ratings.where(held_out))
+     .agg(F.count("*").alias("ratings"), error[0].alias("rmse"), error[1].alias("rmse_of_mean"))
+     .write.mode("error").parquet(f"{out}/error"))
+    best = rec.recommend(model, ratings.select("user", "item"), k)
+    return materialize(spark, best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("business_id"),
+                                          F.col("predicted").alias("predicted_stars")), f"{out}/recommendations")
