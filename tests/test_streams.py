@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from agora.plans import posts as batch_jobs
 from agora.plans import streams as jobs
 from agora.streaming import posts as streams
+from agora.streaming import sessions
 from result_rows import assert_same, duckdb_rows, rows_of
 
 
@@ -51,3 +52,31 @@ def test_restarts_neither_lose_nor_repeat(spark, sf001, tmp_path):
     assert_same(rows_of(counts), duckdb_rows(batch_jobs.REPLIES_RECEIVED_SQL, sf001, ["post_lines"]))
     q = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert posts.count() + q == spark.read.parquet(os.path.join(sf001, "post_lines.parquet")).count()
+
+
+def test_sessions_after_late_posts_and_restarts(spark, sf001, tmp_path):
+    # The newest month arrives first; every second batch joins all sessions so far.
+    paths = _month_files(os.path.join(sf001, "post_lines.parquet"), str(tmp_path / "staged"))
+    incoming, out, ck = (str(tmp_path / name) for name in ("incoming", "out", "ck"))
+    os.makedirs(incoming)
+    for group in (paths[:3], paths[3:4], [], paths[4:]):
+        for p in group:
+            os.link(p, os.path.join(incoming, os.path.basename(p)))
+        got = sessions.run_sessions(spark, incoming, out, ck, max_files_per_trigger=1, merge_every=2)
+    assert os.path.isdir(os.path.join(out, "merged"))
+    assert_same(rows_of(got), duckdb_rows(batch_jobs.POSTING_SESSIONS_SQL, sf001, ["post_lines"]))
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert got.agg({"posts": "sum"}).first()[0] + bad == spark.read.parquet(f"{sf001}/post_lines.parquet").count()
+
+
+def test_a_late_post_joins_two_sessions(spark, tmp_path):
+    # Made-up post lines; the third batch closes the gap between the first two.
+    incoming, out, ck = (str(tmp_path / name) for name in ("incoming", "out", "ck"))
+    for number, times in enumerate((["10:00:00", "10:30:00"], ["11:30:00", "23:50:00"], ["11:00:00"], ["11:00:00", "x"])):
+        lines = [("f", f"2009-06-01 {t}\thttp://social.example/{'Ann' if number % 2 else 'ann'}\thi") for t in times]
+        spark.createDataFrame(lines, "file string, line string").write.mode("append").parquet(incoming)
+        got = sessions.run_sessions(spark, incoming, out, ck, merge_every=3)
+        if number == 1:
+            assert [r.posts for r in got.orderBy("session_start").collect()] == [2, 1, 1]
+    assert [(str(r.session_start)[11:], str(r.session_end)[11:], r.posts) for r in got.orderBy("session_start").collect()] == [
+        ("10:00:00", "11:30:00", 5), ("23:50:00", "23:50:00", 1)]
