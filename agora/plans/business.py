@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.ml import cluster as km
 from agora.operators import business as ops
+from agora.operators.nearest import nearest
 from agora.plans._io import materialize, output_dir
 from agora.sources.sinks import read_report, write_report
 from agora.sources.tables import read_table
@@ -173,3 +174,10 @@ def cluster_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_clusters(spark: SparkSession, data_dir: str, centres=None) -> DataFrame:
     """Assign each area business to the nearest of the given centres."""
     return km.nearest_centre(ops.area_points(_businesses(spark, data_dir)), centres or AREA_CENTRES)
+
+
+def nearest_businesses(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For each business, the ``k`` other businesses nearest to it; written to ``<out>/nearest``."""
+    out = output_dir(spark, out_dir, "nearest_businesses")
+    places = read_table(spark, data_dir, "businesses").select("business_id", "latitude", "longitude")
+    return materialize(spark, nearest(places, "business_id", k), f"{out}/nearest")
