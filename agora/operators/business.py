@@ -8,7 +8,7 @@ most 1,440 minutes of a day) rather than every observation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.numeric import round_half_up
@@ -75,6 +75,46 @@ def business_hours(businesses: DataFrame) -> DataFrame:
                     (h1 * 60 + m1).alias("open_min"), (h2 * 60 + m2).alias("close_min")))
 
 
+DAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+DAY_MINUTES, WEEK_MINUTES = 1440, 7 * 1440
+
+
+def open_over_week(hours: DataFrame) -> DataFrame:
+    """``(city, state, from_minute, to_minute, open)``: how many businesses of a city are open, minute by minute.
+
+    ``hours`` comes from :func:`business_hours`.  One row for each longest stretch of the week
+    (minute 0 is Monday 0:00) with the same number.  A business that closes no later than
+    it opens closes on the next day, and Sunday runs on into Monday.  Overlapping entries of
+    a business count once.
+
+    Only the minutes where something opens or closes are counted, so a city of any size has
+    at most one row for each minute of the week when they are put in order.
+    """
+    day = F.array_position(F.array(*map(F.lit, DAYS)), F.col("day")).cast("int") - 1
+    start = day * DAY_MINUTES + F.col("open_min")
+    length = F.pmod(F.col("close_min") - F.col("open_min") - 1, F.lit(DAY_MINUTES)) + 1
+    # What runs over the end of the week goes on at its start.
+    spans = (clean_place(hours).where(day >= 0).select("city", "state", "business_id", F.explode(F.array(
+        F.struct(start.alias("start"), F.least(start + length, F.lit(WEEK_MINUTES)).alias("end")),
+        F.struct(F.lit(0).alias("start"), (start + length - WEEK_MINUTES).alias("end")))).alias("s"))
+        .select("city", "state", "business_id", "s.*").where("start < end"))
+    own = Window.partitionBy("city", "state", "business_id").orderBy("start", "end")
+    reached = F.coalesce(F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    apart = (spans.withColumn("_reached", reached).where(F.col("end") > F.col("_reached"))
+             .withColumn("start", F.greatest("start", "_reached")))
+    changes = (apart.select("city", "state", F.explode(F.array(
+        F.struct(F.col("start").alias("minute"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("minute"), F.lit(-1).alias("change")),
+        F.struct(F.lit(0).alias("minute"), F.lit(0).alias("change")))).alias("c"))
+        .select("city", "state", "c.*").where(F.col("minute") < WEEK_MINUTES)
+        .groupBy("city", "state", "minute").agg(F.sum("change").alias("change"))
+        .where("change != 0 or minute = 0"))
+    in_order = Window.partitionBy("city", "state").orderBy("minute")
+    return changes.select(
+        "city", "state", F.col("minute").alias("from_minute"),
+        F.lead("minute", 1, WEEK_MINUTES).over(in_order).alias("to_minute"), F.sum("change").over(in_order).alias("open"))
+
+
 def clock(minutes: Column) -> Column:
     """Minutes after midnight as ``HH:MM``."""
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))

@@ -95,6 +95,21 @@ def _businesses(spark, data_dir):
 def _line(df: DataFrame, value: str, fmt: str) -> DataFrame:
     return df.withColumn("line", F.format_string(f"%s, %s: {fmt}", "city", "state", value))
 
+OPEN_BUSINESSES_OVER_WEEK_SQL = f"""
+WITH h AS (SELECT business_id, city, state, open_min, close_min,
+                  list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], day) - 1 AS d
+           FROM ({BUSINESS_HOURS_SQL}) JOIN (SELECT business_id FROM businesses WHERE is_open) USING (business_id)),
+m AS (SELECT DISTINCT trim(city) AS city, trim(state) AS state, business_id, unnest(range(d * 1440 + open_min,
+             d * 1440 + close_min + CASE WHEN close_min <= open_min THEN 1440 ELSE 0 END)) % 10080 AS minute
+      FROM h WHERE d IS NOT NULL AND trim(city) <> '' AND trim(state) <> ''),
+c AS (SELECT p.city, p.state, w.minute, count(m.business_id)::BIGINT AS open
+      FROM (SELECT DISTINCT city, state FROM m) p CROSS JOIN (SELECT unnest(range(10080)) AS minute) w
+      LEFT JOIN m ON m.city = p.city AND m.state = p.state AND m.minute = w.minute GROUP BY ALL),
+s AS (SELECT *, minute - row_number() OVER (PARTITION BY city, state, open ORDER BY minute) AS stretch FROM c)
+SELECT city, state, min(minute)::INTEGER AS from_minute, max(minute)::INTEGER + 1 AS to_minute, open
+FROM s GROUP BY city, state, open, stretch
+"""
+
 
 def city_avg_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cities ranked by mean price range; ``CITY, STATE: PRICE`` report in ``<out>/report``."""
@@ -181,3 +196,8 @@ def nearest_businesses(spark: SparkSession, data_dir: str, k: int = 10, out_dir:
     out = output_dir(spark, out_dir, "nearest_businesses")
     places = read_table(spark, data_dir, "businesses").select("business_id", "latitude", "longitude")
     return materialize(spark, nearest(places, "business_id", k), f"{out}/nearest")
+
+
+def open_businesses_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many businesses of each city are open at any minute of the week."""
+    return ops.open_over_week(ops.business_hours(read_table(spark, data_dir, "businesses").where("is_open")))

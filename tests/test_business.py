@@ -91,3 +91,17 @@ def test_cost_curve_job(spark, sf001):
     assert [r.k for r in rows] == list(range(1, 11))
     assert sum(r.is_elbow for r in rows) == 1
     assert all(rows[i].wssse >= rows[i + 1].wssse - 1e-9 for i in range(9))
+
+
+def test_open_businesses_match_sql(spark, sf001):
+    got = jobs.open_businesses_over_week(spark, sf001)
+    assert_same(rows_of(got), duckdb_rows(jobs.OPEN_BUSINESSES_OVER_WEEK_SQL, sf001, ["businesses"]))
+
+
+def test_open_over_midnight_and_week_end(spark):
+    rows = [("a", "X", "IL", "Sunday", 22 * 60, 2 * 60), ("a", "X", "IL", "Monday", 60, 180), ("b", "X ", "IL", "Monday", 120, 120),
+            ("c", "Y", "IL", "Tuesday", 0, 1439), ("c", "Y", "IL", "Noday", 0, 5), ("d", None, "IL", "Monday", 1, 2)]
+    hours = spark.createDataFrame(rows, "business_id string, city string, state string, day string, open_min int, close_min int")
+    got = sorted(tuple(r) for r in ops.open_over_week(hours).collect())
+    assert got == [("X", "IL", 0, 120, 1), ("X", "IL", 120, 180, 2), ("X", "IL", 180, 1560, 1), ("X", "IL", 1560, 9960, 0),
+                   ("X", "IL", 9960, 10080, 1), ("Y", "IL", 0, 1440, 0), ("Y", "IL", 1440, 2879, 1), ("Y", "IL", 2879, 10080, 0)]
