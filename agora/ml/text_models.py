@@ -84,10 +84,13 @@ def featurizer(text: str = "text", num_features: int = NUM_FEATURES, min_doc_fre
 
 
 def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
-              split: str = "split", min_doc_freq: int = 5, rows_per_partition: int = 50_000
-              ) -> tuple[PipelineModel, DataFrame]:
+              split: str = "split", min_doc_freq: int = 5, rows_per_partition: int = 50_000,
+              idf_scope: str = "train") -> tuple[PipelineModel, DataFrame]:
     """Fit the feature stages on the training rows and featurize every row.
 
+    With ``idf_scope`` "all" the term weights are fitted on all rows instead, which lets
+    the features know the held-out texts.
+
     Tokenizing and hashing need no fitting, so each document is tokenized once:
     the hashed term counts of all rows are cached, IDF is fitted on the cached
     training rows, and the weighted features are computed from the cache.
@@ -100,7 +103,7 @@ def featurize(data: DataFrame, text: str, num_features: int, keep: list[str],
     counts = hashing.transform(tokenize.transform(data)).select(*keep, "tf").persist()
     try:
         n = counts.count()
-        idf_model = idf.fit(counts.filter(F.col(split) == "train"))
+        idf_model = idf.fit(counts if idf_scope == "all" else counts.filter(F.col(split) == "train"))
         features = idf_model.transform(counts).select(*keep, "features")
         rows = resized(features, partitions_for(n, rows_per_partition)).persist()
         rows.count()  # fill the cache once, before estimators read it (possibly concurrently)

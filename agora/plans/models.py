@@ -87,27 +87,28 @@ def _write_reports(spark, preds: DataFrame, out: str) -> DataFrame:
     return confusion
 
 
-def _fit_features(data: DataFrame, estimator, text: str, key: str, num_features: int):
+def _fit_features(data: DataFrame, estimator, text: str, key: str, num_features: int,
+                  idf_scope: str = "train"):
     """Featurize once and fit ``estimator`` on the training split.
 
     Returns ``(model, fitted, rows)``: the whole pipeline model, the fitted
     estimator and the persisted feature rows ``(key, split, label, features)``,
     which the caller scores and then unpersists.
     """
-    features, rows = tm.featurize(data, text, num_features, [key, "split", "label"])
+    features, rows = tm.featurize(data, text, num_features, [key, "split", "label"], idf_scope=idf_scope)
     fitted = estimator.fit(rows.filter(F.col("split") == "train"))
     return tm.with_estimator(features, fitted), fitted, rows
 
 
 def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
               label_shift: float = 0.0, cast: str = "double",
-              num_features: int = tm.NUM_FEATURES) -> DataFrame:
+              num_features: int = tm.NUM_FEATURES, idf_scope: str = "train") -> DataFrame:
     """Fit ``estimator`` on the training split, save it, and report both splits.
 
     The text is featurized once (feature stages fitted on the training split)
     and the persisted vectors serve both the fit and the scoring of every row.
     """
-    model, fitted, rows = _fit_features(data, estimator, text, key, num_features)
+    model, fitted, rows = _fit_features(data, estimator, text, key, num_features, idf_scope)
     try:
         model.save(f"{out}/model")
         preds = fitted.transform(rows).select(
@@ -118,16 +119,32 @@ def _classify(spark, data: DataFrame, estimator, text: str, key: str, out: str,
         rows.unpersist()
 
 
-def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                         ) -> DataFrame:
+def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         idf_scope: str = "train") -> DataFrame:
     """Binary positive/negative classifier of review text, trained on 70% of reviews.
 
     Logistic regression over hashed TF-IDF features; on these reviews it beats
-    multinomial Naive Bayes, which mostly predicts the majority class.
+    multinomial Naive Bayes, which mostly predicts the majority class.  ``idf_scope``
+    "all" fits the term weights on all reviews instead of the training reviews.
     """
     out = output_dir(spark, out_dir, "sentiment_classifier")
     return _classify(spark, split_reviews(spark, data_dir), tm.logistic(), "text",
-                     "review_id", out)
+                     "review_id", out, idf_scope=idf_scope)
+
+
+def idf_scope_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(idf_scope, split, accuracy, n)``: what it changes when term weights also know the test reviews.
+
+    Trains :func:`sentiment_classifier` with both scopes; each has its reports and model in
+    ``<out>/<idf_scope>``.
+    """
+    out = output_dir(spark, out_dir, "idf_scope_comparison")
+    reports = []
+    for scope in ("train", "all"):
+        sentiment_classifier(spark, data_dir, f"{out}/{scope}", scope)
+        reports.append(spark.read.parquet(f"{out}/{scope}/accuracy")
+                       .select(F.lit(scope).alias("idf_scope"), "split", "accuracy", "n"))
+    return reports[0].union(reports[1])
 
 
 def star_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

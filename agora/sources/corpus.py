@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.rows import with_computed_once
@@ -12,10 +12,20 @@ from agora.functions.text import trim_whitespace
 INTEGER = r"^-?[0-9]+$"
 
 
+def file_name() -> Column:
+    """The name, as written, of the file that a row was read from.
+
+    Spark gives it as part of a URL, where a space is ``%20`` but a plus sign is itself.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_text_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of text files (a file, a folder or a glob) to ``(source, text)``."""
-    return (spark.read.text(paths)
-            .select(F.col("_metadata.file_name").alias("source"), F.col("value").alias("text")))
+    """Lines of text files (a file, a folder or a glob) to ``(source, text)``.
+
+    Lines end at LF, CR LF or CR; everything else in them is kept.
+    """
+    return spark.read.text(paths).select(file_name().alias("source"), F.col("value").alias("text"))
 
 
 def read_key_value_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

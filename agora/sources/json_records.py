@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from agora.functions.rows import with_computed_once
 from agora.functions.text import is_blank
+from agora.sources.corpus import file_name
 from agora.sources.tables import SCHEMAS
 
 CORRUPT = "_corrupt_record"
@@ -24,7 +25,7 @@ def read_json_records(spark: SparkSession, paths: str | list[str], schema: str |
     """
     ddl = schema or (SCHEMAS[table] if table else None)
     fields = StructType.fromDDL(ddl) if ddl else spark.read.json(paths).schema
-    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file"),
+    lines = spark.read.text(paths).select(file_name().alias("file"),
                                           F.col("value").alias("line"))
     return parse_json_lines(lines, fields)
 

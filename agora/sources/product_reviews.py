@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.rows import with_computed_once
 from agora.functions.text import trim_whitespace
+from agora.sources.corpus import file_name
 
 PRODUCT_REVIEW_FIELDS = [
     ("Id", "bigint"), ("ProductId", "string"), ("UserId", "string"),
@@ -42,7 +43,7 @@ INTEGER = r"^[+-]?[0-9]+$"
 def read_product_review_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw CSV files to ``(file, line)``, one row per physical line."""
     return (spark.read.text(paths)
-            .select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")))
+            .select(file_name().alias("file"), F.col("value").alias("line")))
 
 
 def _unquote(field):

@@ -97,3 +97,13 @@ def test_helpfulness_regression_beats_mean(spark, sf001, tmp_out):
     mean_rmse = math.sqrt(sum((y - mean) ** 2 for y in test) / len(test))
     assert got["test"].n == len(test)
     assert got["test"].rmse <= mean_rmse
+
+
+def test_idf_scopes_compare_the_same_reviews(spark, sf0001):
+    got = {(r.idf_scope, r.split): (r.accuracy, r.n) for r in jobs.idf_scope_comparison(spark, sf0001).collect()}
+    assert {scope for scope, _ in got} == {"train", "all"}
+    labelled = jobs.labelled(spark, sf0001).count()
+    for split in {split for _, split in got}:
+        assert got["train", split][1] == got["all", split][1]
+    assert sum(n for (scope, _), (_, n) in got.items() if scope == "all") == labelled
+    assert all(0 <= accuracy <= 1 for accuracy, _ in got.values())

@@ -1,5 +1,6 @@
 import json
 
+from agora.sources.corpus import read_text_corpus
 from agora.sources.json_records import read_json_records
 
 
@@ -44,3 +45,13 @@ def test_fit_partitions_grow_with_rows_beyond_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert partitions_for(50_000 * 100 * cores, 50_000) == 100 * cores
     assert partitions_for(0, 50_000) == 1
+
+
+def test_text_files_keep_names_and_lines(spark, tmp_path):
+    texts = {"my book+1 100%.txt": "one\r\n\n\ttwo \rthree", "é.txt": "x\nx\n", "none.txt": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    got = sorted(map(tuple, read_text_corpus(spark, str(tmp_path)).collect()))
+    assert got == sorted([("my book+1 100%.txt", t) for t in ("one", "", "\ttwo ", "three")] + [("é.txt", "x")] * 2)
+    assert read_text_corpus(spark, f"{tmp_path}/é*").count() == 2
+    assert read_text_corpus(spark, f"{tmp_path}/é.txt").count() == 2
