@@ -99,10 +99,12 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32)
     shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
     deviation = F.aggregate(F.zip_with("x", sums, lambda x, s: x * model.n - s), F.lit(0).cast("bigint"),
                             lambda total, d: total + d * d)
-    return (whitening.whiten(vectors, "x", model)
-            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
-            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
-                    "whitened", F.get(shares, F.col("at")).alias("explained"),
+    # One struct for each row, so that the deviation isn't worked out again for each component.
+    row = F.inline(F.array(F.struct(deviation.alias("deviation"), "whitened")))
+    return (whitening.whiten(vectors, "x", model).select("vec_id", row)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+                    "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
                     F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error")))
 
 
