@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the files of shuffles that no table needs any more.
+
+    Spark does so when the driver collects garbage, which a driver with little to do may not
+    come to before disks are full.
+    """
+    gc.collect()  # references from Python keep a table's plan alive
+    spark.sparkContext._jvm.System.gc()
+
+
 def checksum_rest(key: Column | str, modulus: int) -> Column:
     """CRC-32 of the key as text, modulo ``modulus``: the repeatable training split."""
     key = F.col(key) if isinstance(key, str) else key

@@ -2,9 +2,9 @@
 
 Frequent phrases are found in two passes (Savasere, Omiecinski and Navathe, "An efficient
 algorithm for mining association rules in large databases", 1995).  The texts are cut into
-parts.  A phrase that reaches the support in the whole corpus must reach a part's share of
-it in one part at least.  So the first pass mines every part completely at its lowered
-support, and the second counts all phrases found anywhere, in all parts, exactly.
+shards.  A phrase that reaches the support in the whole corpus must reach a shard's share of
+it in one shard at least.  So the first pass mines every shard completely at that lowered
+support, and the second counts all phrases found anywhere, in all shards, exactly.
 
 Words come first, then pairs, then longer phrases; each step only looks at phrases whose
 shorter pieces are frequent.
@@ -20,77 +20,105 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.llm.common import cut_lineage
+from agora.llm.common import as_bytes, cut_lineage, free_shuffles, slices
 
 SPACE, BREAK = 0x20, 0xFF
 # Lower-cases A-Z, makes tabs spaces, and turns the marks that end a piece into a byte that UTF-8 never holds.
 PREPARED = bytes(SPACE if b == 9 else BREAK if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b
                  for b in range(256))
 # Each length of phrases has a table of 2 to this power bits, whatever the size of the corpus.
-MARK_POWER = 26
+MARK_POWER = 25
+# The corpus is mined in this many shards, whatever its size, so that a shard's share of the
+# support stays above one or two places.  A shard has as many tasks as it needs.
+SHARDS = 10
+# Low bits of a mark that hold the shard and the length.
+LENGTH_BITS, LOW_BITS = 3, np.uint64(24)
 # Rows of a batch that a task hands back.
 ROWS = 1 << 16
+# Shares in which the phrases of a part are sorted.
+SHARES = 8
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def coded_words(text: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a prepared text, and for each whether it is in the same piece as the one before."""
+    data = np.frombuffer(text, np.uint8)
+    ends = data == BREAK
+    inside = ~ends & (data != SPACE)
+    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, inside.sum()).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    pieces = np.cumsum(ends, dtype=np.int32)[starts]
+    return words.dictionary_encode(), np.diff(pieces, prepend=-1) == 0
+
+
 class Part:
-    """The words of many texts of one language."""
-
-    def __init__(self, lang: str, texts: list[bytes]):
-        words, pieces, before = [], [], 0
-        for text in texts:
-            data = np.frombuffer(text, np.uint8)
-            ends = data == BREAK
-            inside = ~ends & (data != SPACE)
-            starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
-            offsets = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, inside.sum()).astype(np.int32)
-            words.append(pa.Array.from_buffers(pa.binary(), len(starts), [
-                None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode())
-            pieces.append(np.cumsum(ends, dtype=np.int32)[starts] + before)
-            before += int(ends.sum()) + 1
-        coded = pa.chunked_array(words, pa.dictionary(pa.int32(), pa.binary())).unify_dictionaries()
+    """The words of many texts of one language, as numbers."""
+
+    def __init__(self, lang: str, texts: list[tuple[pa.DictionaryArray, np.ndarray]]):
+        coded = pa.chunked_array([words for words, _ in texts]).unify_dictionaries()
         self.lang = lang
-        self.words = coded.chunk(0).dictionary.to_pylist() if words else []
-        self.ids = np.concatenate([c.indices.to_numpy() for c in coded.chunks] or [np.empty(0, np.int32)])
-        self.pieces = np.concatenate(pieces or [np.empty(0, np.int32)])
+        self.words = coded.chunk(0).dictionary.to_pylist()
+        self.ids = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
         seed = xxhash.xxh64_intdigest(lang)
         self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
+        self.follows = np.concatenate([follows for _, follows in texts])
+        texts.clear()
+        del coded
+        pa.default_memory_pool().release_unused()
+
+    def marks(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the phrase at each start."""
+        result = self.hashes[self.ids[starts]]
+        for k in range(1, length):
+            result = result * MULTIPLIER + self.hashes[self.ids[starts + k]]
+        return result
 
     def phrases(self, longest: int, least: float, known: list[np.ndarray]) -> Iterator[tuple]:
-        """For each length the phrases found: length, first places, counts and marks.
+        """For each length the phrases found: length, a start of each, counts and marks.
 
         Kept are phrases that occur ``least`` times, made of shorter phrases that were kept,
         and whose mark is set in the table of their length, if ``known`` has one.
         """
-        at, code = np.arange(len(self.ids)), self.ids.astype(np.int64)
-        marks = self.hashes[self.ids]
+        at, number = np.arange(len(self.ids), dtype=np.int32), self.ids
         for length in range(1, longest + 1):
             if length > 1:
-                # a phrase goes on where its first and its last words, one less, were kept
-                next_kept = np.zeros(len(self.ids) + 1, bool)
-                next_kept[at] = True
-                last = at + length - 1
-                whole = (last < len(self.ids)) & next_kept[np.minimum(at + 1, len(self.ids))]
-                at, code, marks, last = at[whole], code[whole], marks[whole], last[whole]
-                same = self.pieces[at] == self.pieces[last]
-                at, code, marks, last = at[same], code[same], marks[same], last[same]
-                code = code * len(self.words) + self.ids[last]
-                marks = marks * MULTIPLIER + self.hashes[self.ids[last]]
+                # A phrase is built from two overlapping ones, a word shorter, that were kept.
+                kept = np.zeros(len(self.ids) + 1, bool)
+                kept[at] = True
+                kept[:-1] &= self.follows
+                grows = kept[at + 1]
+                at, number = at[grows], number[grows]
+            starts, counts, number = self._distinct(at, number, length)
+            marks, found = self.marks(starts, length), counts >= least
             if length <= len(known):
-                keep = is_marked(known[length - 1], marks)
-                at, code, marks = at[keep], code[keep], marks[keep]
-            number = pa.array(code).dictionary_encode().indices.to_numpy()
-            counts = np.bincount(number)
-            first = np.empty(len(counts), np.int64)
-            first[number[::-1]] = np.arange(len(number))[::-1]
-            found = counts >= least
-            yield length, at[first[found]], counts[found], marks[first[found]]
+                found &= is_marked(known[length - 1], marks)
+            yield length, starts[found], counts[found], marks[found]
             keep = found[number]
-            at, code, marks = at[keep], number[keep].astype(np.int64), marks[keep]
+            at, number = at[keep], number[keep]
+
+    def _distinct(self, at: np.ndarray, shorter: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A start and the count of each distinct phrase, and which of them stands at each place.
+
+        ``shorter`` numbers the phrases at these places without their last word.  Only a
+        share of the phrases is sorted at a time, to save memory.
+        """
+        number, starts, counts, before = np.empty(len(at), np.int32), [], [], 0
+        for share in range(SHARES):
+            here = np.flatnonzero(shorter % SHARES == share)
+            code = shorter[here].astype(np.int64)
+            if length > 1:
+                code = code * len(self.words) + self.ids[at[here] + (length - 1)]
+            _, first, inverse, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            number[here] = inverse + before
+            before += len(first)
+            starts.append(at[here[first]])
+            counts.append(count)
+        return np.concatenate(starts), np.concatenate(counts), number
 
     def text(self, start: int, length: int) -> bytes:
         return b" ".join([self.words[w] for w in self.ids[start:start + length]])
@@ -107,22 +135,25 @@ def is_marked(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return table[cell] & bit != 0
 
 
-def parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[Part, int]]:
-    """The parts of a partition's (lang, text) rows, one for each language, and the bytes of text in each."""
-    waiting: dict[str, list[bytes]] = {}
+def parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[Part]:
+    """The parts of a partition's (lang, text) rows, one for each language.
+
+    One with more than ``part_bytes`` of text gives several parts for its languages.
+    """
+    waiting: dict[str, list] = {}
     sizes: dict[str, int] = {}
     for batch in batches:
-        langs = batch.column(0)
-        for lang in pc.unique(langs).to_pylist():
-            texts = batch.column(1).filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()
-            joined = b"\n".join(texts).translate(PREPARED)
-            waiting.setdefault(lang, []).append(joined)
-            sizes[lang] = sizes.get(lang, 0) + sum(map(len, texts))
-        while sum(sizes.values()) >= part_bytes:
-            lang = next(iter(waiting))
-            yield Part(lang, waiting.pop(lang)), sizes.pop(lang)
+        for rows in slices(batch):
+            for lang in pc.unique(rows.column(0)).to_pylist():
+                texts = as_bytes(rows.column(1).filter(pc.equal(rows.column(0), lang)))
+                waiting.setdefault(lang, []).append(coded_words(b"\n".join(texts).translate(PREPARED)))
+                sizes[lang] = sizes.get(lang, 0) + sum(map(len, texts))
+            while sum(sizes.values()) >= part_bytes:
+                lang = max(sizes, key=sizes.get)
+                del sizes[lang]
+                yield Part(lang, waiting.pop(lang))
     for lang in list(waiting):
-        yield Part(lang, waiting.pop(lang)), sizes[lang]
+        yield Part(lang, waiting.pop(lang))
 
 
 @dataclass(frozen=True)
@@ -132,28 +163,26 @@ class Search:
     ``tables`` marks the phrases of each length that may be frequent, as far as known.
     """
 
-    support: int
     shortest: int
     longest: int
     part_bytes: int
-    lang_bytes: dict
     tables: Broadcast
 
-    def candidates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """First pass: marks of the phrases that reach their part's share of the support."""
-        for part, size in parts(batches, self.part_bytes):
-            share = self.support * size / max(1, self.lang_bytes[part.lang]) * (1 - 1e-9)
-            for length, _, _, marks in part.phrases(self.longest, share, self.tables.value):
+    def shares(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """First pass: how often each phrase occurs in a part, by its mark.
+
+        The low bits of a mark are given to the shard and the length; the high ones remain.
+        """
+        shard = TaskContext.get().partitionId() % SHARDS
+        for part in parts(batches, self.part_bytes):
+            for length, _, counts, marks in part.phrases(self.longest, 1, self.tables.value):
                 if length >= self.shortest:
-                    cell, bit = cells(np.sort(marks))
-                    cell, start = np.unique(cell, return_index=True)
-                    bits = np.bitwise_or.reduceat(bit, start) if len(bit) else bit
-                    yield _batch(length=np.full(len(cell), length, np.int32), cell=cell.view(np.int64),
-                                 bits=bits.view(np.int64))
+                    own = np.uint64(shard << LENGTH_BITS | length - self.shortest)
+                    yield _batch(mark=(marks >> LOW_BITS << LOW_BITS | own).view(np.int64), n=counts.astype(np.int32))
 
     def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Second pass: each part's count of every marked phrase, and of all its words under a null phrase."""
-        for part, _ in parts(batches, self.part_bytes):
+        for part in parts(batches, self.part_bytes):
             if self.shortest == 1:
                 yield self._counted(part.lang, 0, [None], np.array([len(part.ids)]), np.zeros(1, np.uint64))
             for length, starts, counts, marks in part.phrases(self.longest, 1, self.tables.value):
@@ -172,7 +201,7 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def frequent_phrases(docs: DataFrame, *, longest: int = 4, support: int = 30, text_col: str = "text",
-                     lang_col: str = "lang", part_bytes: int = 64 << 20) -> DataFrame:
+                     lang_col: str = "lang", part_bytes: int = 32 << 20) -> DataFrame:
     """Phrases of 1 to ``longest`` words that occur ``support`` times in a language: lang, words, phrase, n.
 
     The marks ``.,;:!?`` and line ends cut texts into pieces, spaces and tabs cut pieces into
@@ -183,35 +212,37 @@ def frequent_phrases(docs: DataFrame, *, longest: int = 4, support: int = 30, te
     A phrase of the first pass sets one bit of a table of fixed size, which all tasks get.
     Two phrases may share a bit.  Then the second pass counts both, and the one that does
     not reach the support goes.  ``part_bytes`` is the text that a task mines at a time, and
-    bounds its memory.  With so many parts that a part's share of the support is below one,
-    every phrase of frequent shorter ones is counted.
+    bounds its memory.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
-    # Tasks as large as a part: the larger a part, the fewer phrases reach its share by chance.
-    rows = rows.coalesce(max(1, -(-sum(sizes.values()) // part_bytes)))
     tables, found = [], []
     for shortest, last in [(1, 1), (2, 2), (3, longest)][:longest]:
-        def search(tables: list) -> Search:
-            return Search(support, shortest, last, part_bytes, sizes, context.broadcast(tables))
-
-        local = rows.mapInArrow(search(tables).candidates, "length int, cell bigint, bits bigint")
-        counted = rows.mapInArrow(search(tables + _tables(local, shortest, last)).counts,
-                                  "lang string, words int, phrase string, n bigint, mark bigint")
-        found.append(cut_lineage(counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+        marked = list(tables)
+        if shortest > 1:  # there are few enough words to count them all
+            search = Search(shortest, last, part_bytes, context.broadcast(tables))
+            local = (rows.mapInArrow(search.shares, "mark bigint, n int").groupBy("mark").agg(F.sum("n").alias("n"))
+                     .where(F.col("n") * SHARDS >= support))
+            length = F.col("mark").bitwiseAND((1 << LENGTH_BITS) - 1) + shortest
+            marked += _tables(local.select(length.alias("length"), "mark"), shortest, last)
+            free_shuffles(docs.sparkSession)
+        search = Search(shortest, last, part_bytes, context.broadcast(marked))
+        counted = rows.mapInArrow(search.counts, "lang string, words int, phrase string, n bigint, mark bigint")
+        found.append(cut_lineage(counted.groupBy("lang", "words", "phrase")
+                                 .agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
                                  .where((F.col("n") >= support) | F.col("phrase").isNull())))
-        place = F.shiftrightunsigned("mark", 64 - MARK_POWER)
-        tables += _tables(found[-1].where("phrase is not null").select(
-            F.col("words").alias("length"), F.shiftright(place, 6).alias("cell"),
-            F.expr(f"shiftleft(1L, int(shiftrightunsigned(mark, {64 - MARK_POWER}) & 63))").alias("bits")), shortest, last)
+        tables += _tables(found[-1].where("phrase is not null").select(F.col("words").alias("length"), "mark"),
+                          shortest, last)
+        free_shuffles(docs.sparkSession)
     return reduce(DataFrame.union, found).drop("mark")
 
 
 def _tables(marks: DataFrame, shortest: int, longest: int) -> list[np.ndarray]:
     """A table of marks for each length; the driver gets 2 to the MARK_POWER bits at most for each."""
-    merged = marks.groupBy("length", "cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    place = F.shiftrightunsigned("mark", 64 - MARK_POWER)
+    merged = (marks.select("length", F.shiftright(place, 6).alias("cell"), place.bitwiseAND(63).cast("int").alias("at"))
+              .groupBy("length", "cell").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")).toArrow())
     length, cell, bits = (merged.column(k).to_numpy() for k in range(3))
     tables = np.zeros((longest - shortest + 1, 1 << MARK_POWER - 6), np.uint64)
     tables[length - shortest, cell] = bits.view(np.uint64)
