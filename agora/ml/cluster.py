@@ -1,18 +1,19 @@
 """K-means clustering of business locations.
 
-Fitting uses ``pyspark.ml.clustering.KMeans`` (distributed Lloyd iterations with
-k-means|| initialisation); the points are cached once and reused by every
-restart and every k.  Restarts and the fits of different k are independent, so
-they are submitted as concurrent Spark jobs: each Lloyd iteration is a short job,
-and running the fits side by side keeps all executors busy instead of waiting
-on one fit's iterations in turn.  Distance is Euclidean on degrees.
+One clustering is fitted with ``pyspark.ml.clustering.KMeans``, its restarts as concurrent
+Spark jobs over cached points.  The cost curve needs many clusterings but only their costs;
+there all restarts of all k are improved together, in one pass over the points a step.
+Distance is Euclidean on degrees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -81,24 +82,87 @@ def single_cluster_cost() -> Column:
     return (F.var_pop("latitude") + F.var_pop("longitude")) * n
 
 
+def _spread_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of the distinct ``points``, each chosen far from those before it (k-means++).
+
+    Of a few candidates for each centre the one that leaves the least cost is taken.
+    """
+    random = np.random.default_rng([seed, k])
+    centres = points[[random.integers(len(points))]]
+    left = ((points - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k:
+        tried = random.choice(len(points), 2 + int(np.log(k)), p=left / left.sum())
+        after = np.minimum(left, ((points[tried][:, None] - points) ** 2).sum(axis=2))
+        best = after.sum(axis=1).argmin()
+        centres, left = np.vstack((centres, points[tried[best]])), after[best]
+    return centres
+
+
+def _assigned_sums(batches: Iterator[pa.RecordBatch], runs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For each run and centre the number, sums and cost of a partition's nearest points."""
+    sums = [np.zeros((len(centres), 4)) for centres in runs]
+    for batch in batches:
+        points = np.stack([c.to_numpy() for c in batch.columns], axis=1)
+        for centres, total in zip(runs, sums):
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            values = (np.ones(len(points)), points[:, 0], points[:, 1], distances.min(axis=1))
+            total += np.stack([np.bincount(nearest, v, len(centres)) for v in values], axis=1)
+    rows = np.concatenate(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, rows.T)],
+                                     ["centre", "n", "x", "y", "cost"])
+
+
+def least_costs(points: DataFrame, runs: list[tuple[int, int]], max_iter: int = 100, tol: float = 1e-6,
+                sample: int = 10_000) -> list[float]:
+    """The k-means cost of each run ``(k, seed)``, all improved together in one pass a step.
+
+    A pass returns one row for each centre of each run from every partition, whatever the number of
+    points.  First centres are chosen among ``sample`` distinct points, or all if there are
+    fewer.  With no more distinct points than ``k`` the cost is 0.
+    """
+    place = ["latitude", "longitude"]
+    middle = points.agg(*(F.avg(c) for c in place)).first()
+    if middle[0] is None:
+        return [0.0] * len(runs)
+    near = points.select(*((F.col(c) - m).alias(c) for c, m in zip(place, middle)))
+    chosen = near.distinct().orderBy(F.xxhash64(*place)).limit(sample).toArrow()
+    first = np.stack([c.to_numpy() for c in chosen.columns], axis=1)
+    costs = [0.0 if k >= len(first) else float("inf") for k, _ in runs]
+    centres = {at: _spread_centres(first, k, seed) for at, (k, seed) in enumerate(runs) if costs[at]}
+    for _ in range(max_iter):
+        if not centres:
+            break
+        sums = (near.mapInArrow(partial(_assigned_sums, runs=list(centres.values())),
+                                "centre bigint, n double, x double, y double, cost double")
+                .groupBy("centre").agg(*(F.sum(c) for c in ("n", "x", "y", "cost"))).toArrow())
+        table = np.stack([c.to_numpy() for c in sums.columns], axis=1)
+        table = table[table[:, 0].argsort(), 1:]
+        for at, old in list(centres.items()):
+            own, table = table[:len(old)], table[len(old):]
+            before, costs[at] = costs[at], float(own[:, 3].sum())
+            if before - costs[at] <= tol * costs[at]:
+                del centres[at]
+            else:
+                centres[at] = np.where(own[:, :1] > 0, own[:, 1:3] / np.maximum(own[:, :1], 1), old)
+    return costs
+
+
 def cost_curve(points: DataFrame, ks=range(1, 11), seeds=range(10)) -> DataFrame:
     """``(k, wssse, is_elbow)`` for each k; the elbow has the largest second difference.
 
-    k = 1 is exact (the mean); larger k are k-means fits.  The elbow is the k in
-    the interior of the range with the largest ``wssse(k-1) - 2 wssse(k) +
+    k = 1 is exact (the mean); larger k are the best of one k-means run for each seed.  The
+    elbow is the k in the interior of the range with the largest ``wssse(k-1) - 2 wssse(k) +
     wssse(k+1)``, ties to the smaller k.  The curve has one row per k, so it is
     assembled from the fitted costs as a small table.
     """
     spark = points.sparkSession
-    points, n_points = sized_for_fitting(points)
+    points, _ = sized_for_fitting(points)
     points = points.persist()
     try:
-        costs = {k: 0.0 for k in ks if k > 1 and k >= n_points}
-        if 1 in ks:
-            costs[1] = float(points.agg(single_cluster_cost()).first()[0] or 0.0)
+        costs = {1: float(points.agg(single_cluster_cost()).first()[0] or 0.0)} if 1 in ks else {}
         runs = [(k, seed) for k in ks if k not in costs for seed in seeds]
-        for (k, _), model in zip(runs, _fit_all(_features(points), runs, 100, 1e-6)):
-            cost = float(model.summary.trainingCost)
+        for (k, _), cost in zip(runs, least_costs(points, runs)):
             costs[k] = min(costs.get(k, cost), cost)
     finally:
         points.unpersist()

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from agora.ml import cluster as km
@@ -105,3 +106,33 @@ def test_open_over_midnight_and_week_end(spark):
     got = sorted(tuple(r) for r in ops.open_over_week(hours).collect())
     assert got == [("X", "IL", 0, 120, 1), ("X", "IL", 120, 180, 2), ("X", "IL", 180, 1560, 1), ("X", "IL", 1560, 9960, 0),
                    ("X", "IL", 9960, 10080, 1), ("Y", "IL", 0, 1440, 0), ("Y", "IL", 1440, 2879, 1), ("Y", "IL", 2879, 10080, 0)]
+
+
+def _plain_cost(points, k, restarts=60):
+    """The best of many k-means runs from random points."""
+    random, best = np.random.default_rng(9), np.inf
+    for _ in range(restarts):
+        centres = points[random.choice(len(points), k, replace=False)]
+        for _ in range(60):
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            best = min(best, distances.min(axis=1).sum())
+            centres = np.array([points[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c] for c in range(k)])
+    return best
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_costs_are_close_to_the_best_of_many_runs(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    points = np.array([(r.latitude, r.longitude) for r in ops.area_points(jobs._businesses(spark, folder)).collect()])
+    found = {r.k: r.wssse for r in jobs.cluster_cost_curve(spark, folder).collect()}
+    assert len(found) == 10
+    for k, cost in found.items():
+        assert cost <= 1.05 * _plain_cost(points, k) + 1e-12
+
+
+def test_costs_of_few_and_repeated_points(spark):
+    schema = "business_id string, latitude double, longitude double"
+    same = spark.createDataFrame([(str(k), 1.0, float(k % 2)) for k in range(9)], schema)
+    assert [round(r.wssse, 9) for r in km.cost_curve(same, range(1, 4)).orderBy("k").collect()] == [round(20 / 9, 9), 0, 0]
+    assert {r.wssse for r in km.cost_curve(same.where("false")).collect()} == {0.0}
