@@ -50,7 +50,8 @@ class Ratings:
                  .join(self.items.selectExpr("item", "offset as i", "factors as q"), "item", "left"))
         taste = F.aggregate(F.zip_with("p", "q", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
         whole = sum((F.coalesce(x, F.lit(0.0)) for x in (F.col("u"), F.col("i"), taste)), F.lit(self.mean))
-        return known.withColumn("predicted", F.least(F.greatest(whole, F.lit(1.0)), F.lit(5.0))).drop("u", "i", "p", "q")
+        return (known.withColumn("predicted", F.least(F.greatest(whole, F.lit(1.0)), F.lit(5.0)))
+                .drop("u", "i", "p", "q"))
 
 
 def numbered(keys: DataFrame) -> DataFrame:
@@ -88,8 +89,10 @@ def fit(ratings: DataFrame, held_out: Column | None = None, *, rank: int = 8, pe
     ratings = (ratings.join(items.select("item", F.col("number").alias("item_number"), "offset"), "item")
                .withColumn("left", F.col("left") - F.col("offset")).drop("offset"))
     users = written(offsets(ratings, "user"), "users")
-    ratings = written(ratings.where("left is not null").join(users.select("user", F.col("number").alias("user_number"), "offset"), "user")
-                      .select("user_number", "item_number", (F.col("left") - F.col("offset")).cast("float").alias("left")), "ratings")
+    known = users.select("user", F.col("number").alias("user_number"), "offset")
+    rest = (F.col("left") - F.col("offset")).cast("float")
+    ratings = written(ratings.where("left is not null").join(known, "user")
+                      .select("user_number", "item_number", rest.alias("left")), "ratings")
     zeros = F.array_repeat(F.lit(0.0).cast("float"), rank)
     if ratings.isEmpty():
         return Ratings(mean, items.withColumn("factors", zeros), users.withColumn("factors", zeros))
@@ -100,7 +103,8 @@ def fit(ratings: DataFrame, held_out: Column | None = None, *, rank: int = 8, pe
         found = table.join(factors.toDF("number", "factors"), "number", "left")
         return written(found.withColumn("factors", F.coalesce("factors", zeros)), name)
 
-    return Ratings(mean, whole(items, model.itemFactors, "item-factors"), whole(users, model.userFactors, "user-factors"))
+    return Ratings(mean, whole(items, model.itemFactors, "item-factors"),
+                   whole(users, model.userFactors, "user-factors"))
 
 
 def recommend(model: Ratings, rated: DataFrame, k: int = 10, block_items: int = 100_000) -> DataFrame:
@@ -117,7 +121,8 @@ def recommend(model: Ratings, rated: DataFrame, k: int = 10, block_items: int =
     length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x))
     longest = model.users.agg(F.max(length)).first()[0] or 0.0
     items = written(model.items.withColumn("bound", F.col("offset") + length * (longest + 1e-6)), "bounds")
-    seen = (rated.join(items.select("item", "number"), "item").groupBy("user").agg(F.collect_set("number").alias("seen")))
+    seen = (rated.join(items.select("item", "number"), "item")
+            .groupBy("user").agg(F.collect_set("number").alias("seen")))
     waiting = (seen.join(model.users.select("user", "offset", "factors"), "user", "left")
                .select("user", F.coalesce("offset", F.lit(0.0)).alias("offset"), "factors", "seen",
                        F.lit(None).cast("array<int>").alias("best"), F.lit(None).cast("array<double>").alias("scores")))
@@ -128,7 +133,8 @@ def recommend(model: Ratings, rated: DataFrame, k: int = 10, block_items: int =
     for low, high in zip(edges[-2::-1], edges[:0:-1]):
         block = items.where((F.col("bound") >= low) & (F.col("bound") < high)).orderBy(F.desc("bound")).toArrow()
         shared = spark.sparkContext.broadcast(tuple(
-            np.array(block[c].to_pylist(), t) for c, t in (("number", int), ("offset", float), ("factors", float), ("bound", float))))
+            np.array(block[c].to_pylist(), int if c == "number" else float)
+            for c in ("number", "offset", "factors", "bound")))
         found = written(waiting.mapInArrow(_search(shared, k), waiting.schema), "recommended")
         finished = (F.size("best") == k) & (F.element_at("scores", -1) >= low)
         done.append(found.where(finished))
@@ -141,7 +147,8 @@ def recommend(model: Ratings, rated: DataFrame, k: int = 10, block_items: int =
         result = result.union(more)
     stars = F.col("offset") + F.col("score") + model.mean
     return (result.select("user", "offset", F.posexplode(F.arrays_zip("best", "scores")).alias("at", "x"))
-            .select("user", "offset", (F.col("at") + 1).alias("rank"), F.col("x.best").alias("number"), F.col("x.scores").alias("score"))
+            .select("user", "offset", (F.col("at") + 1).alias("rank"), F.col("x.best").alias("number"),
+                    F.col("x.scores").alias("score"))
             .join(items.select("number", "item"), "number")
             .select("user", "rank", "item", F.least(F.greatest(stars, F.lit(1.0)), F.lit(5.0)).alias("predicted")))
 
@@ -161,7 +168,8 @@ def _search(shared, k: int):
         for batch in batches:
             for start in range(0, len(batch), USERS):
                 rows = batch.slice(start, USERS)
-                tastes = np.array([f if f is not None else [0.0] * factors.shape[-1] for f in rows["factors"].to_pylist()])
+                unknown = [0.0] * factors.shape[-1]
+                tastes = np.array([unknown if f is None else f for f in rows["factors"].to_pylist()])
                 best = [np.array(b or [], int) for b in rows["best"].to_pylist()]
                 scores = [np.array(s or [], float) for s in rows["scores"].to_pylist()]
                 seen = [places(np.array(s, int)) for s in rows["seen"].to_pylist()]
@@ -181,6 +189,7 @@ def _search(shared, k: int):
                         best[u] = np.concatenate((best[u], numbers[first + top]))[leading]
                         scores[u] = merged[leading]
                 columns = {name: rows[name] for name in rows.schema.names}
-                columns |= {"best": pa.array(best, pa.list_(pa.int32())), "scores": pa.array(scores, pa.list_(pa.float64()))}
+                columns["best"] = pa.array(best, pa.list_(pa.int32()))
+                columns["scores"] = pa.array(scores, pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
     return run
