@@ -43,8 +43,15 @@ NOISE_TAGS = set("nav header footer aside form button menu dialog head".split())
 NOISE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
                   "related share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Words that may follow such a name ("comment-list", "related-posts"), and those that only say what
+# else a page has ("has-sidebar").
+PARTS = set("area articles bar block box buttons container content form inner items links list panel posts row "
+            "section slot stories thread top unit wrap wrapper".split())
+MENTIONS = set("has with without no hide show".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 CONTENT_TAGS = ("article", "main")
+# Elements that hold the text whatever their names say.
+WHOLE_TAGS = ("html", "body", *CONTENT_TAGS)
 CONTAINERS = set("article main section div body td center".split())
 # Elements nested deeper than this add nothing to a block's path; their text stays.
 DEPTH = 200
@@ -57,7 +64,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The text blocks of a page in order, each with the elements around it.
 
     Menus, headers, footers, sidebars, adverts, notices, forms and comment sections are
-    left out, by their element or by a name in their class, id or role.
+    left out, by their element or by a name in their class, id or role.  The header of an
+    article holds its headline and stays.
     """
     path: list[str] = []
     hidden = 0  # depth of the outermost open element that is left out, or 0
@@ -83,6 +91,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             text = []
         if token["end"]:
             if beyond:
+                hidden = 0 if hidden == len(path) + beyond else hidden
                 beyond -= 1
             elif tag in (names := [p.partition(".")[0] for p in path]):
                 del path[len(names) - 1 - names[::-1].index(tag):]
@@ -91,20 +100,33 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if tag in SELF_CLOSING and path and path[-1].partition(".")[0] == tag:
                 path.pop()
                 hidden = hidden if len(path) >= hidden else 0
+            noise = not hidden and _is_noise(tag, token["attrs"]) and not (
+                tag == "header" and any(p.partition(".")[0] == "article" for p in path))
             if len(path) >= DEPTH:
                 beyond += 1
+                hidden = len(path) + beyond if noise else hidden
                 continue
             name = NAMES.search(token["attrs"]) if token["attrs"] else None
             path.append(f"{tag}.{next(filter(None, name.groups()), '')}" if name else tag)
-            if not hidden and _is_noise(tag, token["attrs"]):
+            if noise:
                 hidden = len(path)
     if block := " ".join(unescape("".join(text)).split()):
         yield tuple(path), block
 
 
 def _is_noise(tag: str, attrs: str) -> bool:
-    return tag in NOISE_TAGS or bool(attrs) and any(
-        word in NOISE_NAMES for value in NAMES.findall(attrs) for word in re.split(r"[^a-z]+", "".join(value).lower()))
+    if tag in NOISE_TAGS:
+        return True
+    return bool(attrs) and tag not in WHOLE_TAGS and any(
+        _names_noise(name) for value in NAMES.findall(attrs) for name in "".join(value).lower().split())
+
+
+def _names_noise(name: str) -> bool:
+    """Whether a class, id or role names a part of the page that isn't its text."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    if not words or not MENTIONS.isdisjoint(words):
+        return False
+    return words[-1] in NOISE_NAMES or words[0] in NOISE_NAMES and PARTS.issuperset(words[1:])
 
 
 @dataclass(frozen=True)

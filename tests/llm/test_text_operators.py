@@ -255,6 +255,24 @@ def test_page_text_reads_each_template_of_a_host_from_its_own_region(spark):
     assert {r.page_id: r.text for r in got if r.page_id >= 40} == {k: f"teaser {k}\n\nreport {k}" for k in (40, 41)}
 
 
+def test_page_text_takes_names_as_a_whole(spark):
+    bodies = ["<body class='single has-sidebar'><div class='with-comments'><p>text {k}</p></div>"
+              "<div class='comment-list'>first!</div><div id=left-sidebar>links</div></body>",
+              "<body><article><header><h1>Head {k}</h1></header><section id=related-work>text {k}</section>"
+              "<div class=related-posts>more {k}</div></article></body>",
+              "<body>" + "<div>" * 250 + "text {k}<nav>menu {k}</nav><p>end {k}" + "</div>" * 250 + "</body>"]
+    rows = [(10 * n + k, f"https://{n}.example/x", body.format(k=k)) for n, body in enumerate(bodies) for k in range(3)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {10 * n + k: text.format(k=k) for n, text in enumerate(
+        ["text {k}", "Head {k}\n\ntext {k}", "text {k}\n\nend {k}"]) for k in range(3)}
+
+
+def test_page_text_leaves_out_what_all_pages_of_a_template_share(spark):
+    rows = [(k, "https://a.example/x", f"<div class=top>Our site</div><div class=x><p>story {k}</p></div>") for k in range(4)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"story {k}" for k in range(4)}
+
+
 def test_word_model_probabilities(spark, docs):
     got = by_id(word_model.score_texts(docs, F.col("doc_id") != 8), "n_tokens", "n_known", "train_tokens", "score")
     assert got[8][:2] == (10, 10) and got[3][:2] == (1, 1) and got[None][1] == 1
