@@ -3,6 +3,8 @@
 Every distribution is a Chinese restaurant whose new tables draw their dish from a parent:
 
 * a document's restaurant serves the words of that text so far; its parent is
+* the restaurant of the previous word, which serves the training words that followed it; all
+  of these share as their parent
 * the corpus restaurant of all training words, which serves each word at one table; its
   parent spells words out, symbol by symbol, from
 * restaurants for the last three, two, one and no symbols, each the parent of the longer
@@ -11,8 +13,8 @@ Every distribution is a Chinese restaurant whose new tables draw their dish from
 Words that don't occur in training count as one outcome, "unknown": it has the part of the
 spelling probabilities that the training words leave over.
 
-The seating in the symbol restaurants is sampled by Gibbs sweeps and their predictive
-probabilities are averaged over the samples.
+The seating in the restaurants of previous words and of symbols is sampled by Gibbs sweeps and
+their predictive probabilities are averaged over the samples.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from agora.llm.common import LOWER_ASCII, as_bytes
+from agora.llm.common import LOWER_ASCII, as_bytes, free_shuffles
 from agora.plans._io import materialize
 from agora.session import fresh_output_dir
 
@@ -42,6 +45,11 @@ SYMBOL[0xC0:] = 31
 SPREAD = np.log10(np.bincount(SYMBOL, minlength=SYMBOLS).clip(1))
 END = ""  # the word that ends every text
 BATCH_CHARS = 16 << 20
+# The followers of a previous word are dealt to one task for each so many occurrences.
+CROWD = 1 << 20
+PAIR_FIELDS = ("batch bigint, part bigint, context array<bigint>, pair array<bigint>, n array<int>, "
+               "rarity array<tinyint>, splits array<int>")
+SEATED_FIELDS = "batch bigint, part bigint, context array<bigint>, served array<float>, spare array<float>"
 
 
 @dataclass(frozen=True)
@@ -51,6 +59,8 @@ class Settings:
     symbol_discount: float = 0.5
     symbol_strength: float = 1.0
     word_strength: float = 10.0
+    pair_discount: float = 0.8
+    pair_strength: float = 5.0
     text_discount: float = 0.8
     text_strength: float = 300.0
     burn_in: int = 6
@@ -77,19 +87,20 @@ def symbol_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def seat(customers: np.ndarray, base: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Tables of each dish after its customers sit down one by one.
 
-    ``base`` is the weight of a new table for the dish.  The first 32 customers choose one
-    by one; the few tables that later ones open are drawn from a Poisson distribution.
+    ``base`` is the weight of a new table for the dish; its open tables weigh their customers
+    less the discount.  The first 32 customers choose one by one; the few tables that later
+    ones open are drawn from a Poisson distribution.
     """
     tables = (customers > 0).astype(np.int64)
     going = np.flatnonzero(customers > 1)
     for seated in range(1, 32):
         if not len(going):
             break
-        opens = random.random(len(going)) * (base[going] + seated) < base[going] + discount * tables[going]
+        opens = random.random(len(going)) * (base[going] + seated - discount * tables[going]) < base[going]
         tables[going] += opens
         going = going[customers[going] > seated + 1]
-    weight = base[going] + discount * tables[going]
-    later = random.poisson(weight * np.log((weight + customers[going]) / (weight + 32)))
+    rest = base[going] - discount * tables[going]
+    later = random.poisson(base[going] * np.log((rest + customers[going]) / (rest + 32)))
     tables[going] = np.minimum(tables[going] + later, customers[going])
     return tables
 
@@ -153,11 +164,12 @@ class WordModel:
     def score(self, words: np.ndarray, first: np.ndarray, probability: np.ndarray) -> np.ndarray:
         """Log10 probability of texts, given as word numbers and the first place of each text.
 
-        Each word is predicted from those before it in the text.
+        ``probability`` is that of each word after the previous one.  Each word is predicted
+        from those before it in the text.
         """
         sizes = np.diff(np.append(first, len(words)))
         text = np.repeat(np.arange(len(first)), sizes)
-        key = text * len(probability) + words
+        key = text * (words.max() + 1) + words
         order = np.argsort(key, kind="stable")
         fresh = np.concatenate(([True], np.diff(key[order]) != 0))
         begin = np.flatnonzero(fresh)
@@ -166,10 +178,120 @@ class WordModel:
         new = np.cumsum(before == 0) - (before == 0)
         tables, place = new - new[first][text], np.arange(len(words)) - first[text]
         discount, strength = self.settings.text_discount, self.settings.text_strength
-        served = np.maximum(before - discount, 0) + (strength + discount * tables) * probability[words]
+        served = np.maximum(before - discount, 0) + (strength + discount * tables) * probability
         return np.add.reduceat(np.log10(served / (strength + place)), first)
 
 
+@dataclass
+class Vocabulary:
+    """The words of a batch of documents, with their hashes and counts in all training texts."""
+
+    numbers: dict[bytes, int]
+    key: np.ndarray
+    count: np.ndarray
+    outcome: np.ndarray  # all unknown words are one outcome
+    probability: np.ndarray
+
+    @classmethod
+    def read(cls, table: pa.Table, model: WordModel) -> Vocabulary:
+        names = [w for c in table["word"].chunks for w in as_bytes(c)]
+        count = table["n"].to_numpy()
+        return cls(dict(zip(names, range(len(names)))), np.where(count > 0, table["key"].to_numpy(), 0).view(np.uint64),
+                   count, np.where(count > 0, np.arange(len(names)), np.argmin(count)),
+                   model.word_probability(names, count))
+
+
+@dataclass
+class Pairs:
+    """The distinct pairs of a known word and the next one in a batch, by part and hashes.
+
+    The order depends on the pairs alone, so that figures computed for them elsewhere can be
+    sent back without the pairs.
+    """
+
+    places: np.ndarray  # of the words that follow a known one
+    at: np.ndarray  # number of the pair at each of these places
+    before: np.ndarray
+    word: np.ndarray
+    part: np.ndarray
+    splits: np.ndarray
+
+    @classmethod
+    def find(cls, words: np.ndarray, first: np.ndarray, known: Vocabulary, parts: int) -> Pairs:
+        """Pairs of texts given as word numbers; the end of a text comes before each first word."""
+        previous = np.roll(words, 1)
+        previous[first] = known.numbers[END.encode()]
+        places = np.flatnonzero(known.count[previous] > 0)
+        codes, at = np.unique(previous[places] * len(known.count) + known.outcome[words[places]], return_inverse=True)
+        before, word = np.divmod(codes, len(known.count))
+        splits = 1 + known.count[before] // CROWD
+        salt = known.key[word] % splits.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        part = ((known.key[before] + salt) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((known.key[word], known.key[before], part))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return cls(places, rank[at], before[order], word[order], part[order], splits[order])
+
+    def to_table(self, batch: int, learned: np.ndarray, known: Vocabulary) -> pa.Table:
+        """One row for each part, with the number of each pair at places where ``learned`` holds."""
+        n = np.bincount(self.at, learned[self.places], len(self.word)).astype(np.int32)
+        parts, begin = np.unique(self.part, return_index=True)
+        keys = known.key[self.before]
+        pair = (keys * np.uint64(0xD6E8FEB86659FD93)) ^ known.key[self.word]
+        rarity = np.clip(-4 * np.log2(known.probability[self.word]), 0, 127).astype(np.int8)
+        offsets = np.append(begin, len(n))
+        columns = [_lists(offsets, c) for c in (keys.view(np.int64), pair.view(np.int64), n, rarity,
+                                                self.splits.astype(np.int32))]
+        return pa.table([pa.array(np.full(len(parts), batch)), pa.array(parts), *columns],
+                        ["batch", "part", "context", "pair", "n", "rarity", "splits"])
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks])
+
+
+def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
+    """Seat the followers of the previous words of one part.
+
+    Returns for each row of ``found``, pair by pair, ``served``, the customers of the word less
+    the discounts of its tables, and ``spare``, the discounts of all tables of the restaurant;
+    both are means over the samples.  Restaurants split over several parts have their
+    ``context`` and share of ``spare`` in one more row without a batch.
+    """
+    _, index, at = np.unique(_flat(found, "pair"), return_index=True, return_inverse=True)
+    customers = np.bincount(at, _flat(found, "n")).astype(np.int64)
+    splits = _flat(found, "splits")[index]
+    contexts, of = np.unique(_flat(found, "context")[index], return_inverse=True)
+    rare = np.exp2(_flat(found, "rarity")[index] / -4)
+    random = np.random.default_rng(found["part"][0].as_py())
+    discount, used = settings.pair_discount, np.flatnonzero(customers > 1)
+    tables = (customers > 0).astype(np.int64)
+    total = np.zeros(len(tables))
+    for sweep in range(settings.burn_in + settings.samples):
+        held = np.bincount(of, tables)[of[used]] * splits[used]
+        tables[used] = seat(customers[used], (settings.pair_strength + discount * held) * rare[used], discount, random)
+        if sweep >= settings.burn_in:
+            total += tables
+    total *= discount / settings.samples
+    spare = np.bincount(of, total)
+    offsets = np.concatenate(([0], np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in found["pair"].chunks]))))
+    crowded = np.unique(of[splits > 1])
+    seated = pa.table([found["batch"].combine_chunks(), found["part"].combine_chunks(),
+                       pa.nulls(len(found), pa.list_(pa.int64())),
+                       _lists(offsets, (customers - total)[at].astype(np.float32)),
+                       _lists(offsets, spare[of][at].astype(np.float32))], ["batch", "part", "context", "served", "spare"])
+    if not len(crowded):
+        return seated
+    ends = np.array([0, len(crowded)])
+    return pa.concat_tables([seated, pa.table([
+        pa.nulls(1, pa.int64()), found["part"].combine_chunks()[:1], _lists(ends, contexts[crowded]),
+        pa.nulls(1, pa.list_(pa.float32())), _lists(ends, spare[crowded].astype(np.float32))], seated.column_names)])
+
+
 def _numbered(texts: list[bytes], numbers: dict[bytes, int], add: bool) -> list[np.ndarray]:
     """Each text as numbers of its words and the end; new words get the next numbers if ``add``."""
     found = []
@@ -215,11 +337,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     Documents are dealt into batches of about ``BATCH_CHARS`` characters.  Each batch sends
     its distinct words with their counts and gets back the counts over all batches, so no
-    task or broadcast holds the whole vocabulary.
+    task or broadcast holds the whole vocabulary.  Pairs of words do the same: they are dealt
+    into as many parts by their first word, and those of a very common first word over several.
     """
     spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    batch = F.pmod(F.xxhash64(id_col), F.lit(1 + chars // BATCH_CHARS))
+    parts = 1 + chars // BATCH_CHARS
+    batch = F.pmod(F.xxhash64(id_col), F.lit(parts))
     dealt = docs.select(batch.alias("batch"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"))
     everywhere = Window.partitionBy("word")
@@ -251,26 +375,47 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     covered = known.select("word").mapInArrow(spelled, "p double").agg(F.sum("p")).first()[0] or 0.0
     shared = spark.sparkContext.broadcast(replace(model, unknown=max(1 - covered, 1e-6)))
 
-    def score(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def read(texts: pa.Table, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """All texts of a batch as word numbers, and their sizes."""
+        found = [t for c in texts["text"].chunks for t in _numbered(as_bytes(c), known.numbers, add=False)]
+        return np.concatenate(found), np.array([len(t) for t in found])
+
+    def pair_up(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        known = Vocabulary.read(vocabulary, shared.value)
+        all_words, sizes = read(texts, known)
+        pairs = Pairs.find(all_words, np.cumsum(sizes) - sizes, known, parts)
+        return pairs.to_table(texts["batch"][0].as_py(), np.repeat(texts["learn"].to_numpy(), sizes), known)
+
+    # Each word once more with its hash, by which the restaurants know it.
+    keyed = words.select("batch", "word", "n", F.xxhash64("word").alias("key"))
+    pairs = (dealt.groupBy("batch").cogroup(keyed.groupBy("batch")).applyInArrow(pair_up, PAIR_FIELDS))
+    seated = materialize(spark, pairs.groupBy("part").applyInArrow(lambda found: seat_pairs(found, settings), SEATED_FIELDS),
+                         fresh_output_dir(spark, "word-pairs"))
+    free_shuffles(spark)
+    crowded = (seated.where("batch is null").select(F.explode(F.arrays_zip("context", "spare")).alias("c"))
+               .groupBy(F.col("c.context").alias("key")).agg(F.sum("c.spare").alias("crowded")))
+    figures = keyed.join(crowded, "key", "left").unionByName(
+        seated.where("batch is not null").select("batch", "part", "served", "spare"), allowMissingColumns=True)
+
+    def score(texts: pa.Table, given: pa.Table) -> pa.Table:
         if not len(texts):
             return result([[]] * 5)
-        names = [w for c in vocabulary["word"].chunks for w in as_bytes(c)]
-        count = vocabulary["n"].to_numpy()
-        probability = shared.value.word_probability(names, count)
-        numbers = dict(zip(names, range(len(names))))
-        # All unknown words are one outcome.
-        outcome = np.where(count > 0, np.arange(len(names)), np.argmin(count))
-        base = np.log10((count + 1) / (tokens + types + 1))
-        figures = []
-        for chunk in texts["text"].chunks:
-            for part in range(0, len(chunk), 256):
-                found = _numbered(as_bytes(chunk.slice(part, 256)), numbers, add=False)
-                sizes = np.array([len(t) for t in found])
-                first, all_words = np.cumsum(sizes) - sizes, np.concatenate(found)
-                figures.append((sizes, np.add.reduceat((count > 0)[all_words], first, dtype=np.int64),
-                                np.add.reduceat(base[all_words], first),
-                                shared.value.score(outcome[all_words], first, probability)))
-        return result([texts["id"], *(np.concatenate(f) for f in zip(*figures))])
+        vocabulary = given.filter(pc.is_valid(given["word"]))
+        known = Vocabulary.read(vocabulary, shared.value)
+        all_words, sizes = read(texts, known)
+        first = np.cumsum(sizes) - sizes
+        probability = known.probability[all_words]
+        pairs = Pairs.find(all_words, first, known, parts)
+        if len(pairs.places):
+            replies = given.filter(pc.is_valid(given["part"])).sort_by("part")
+            crowd = vocabulary["crowded"].to_numpy()[pairs.before]
+            spare = settings.pair_strength + np.where(np.isnan(crowd), _flat(replies, "spare"), crowd)
+            served = _flat(replies, "served") + spare * known.probability[pairs.word]
+            probability[pairs.places] = (served / (settings.pair_strength + known.count[pairs.before]))[pairs.at]
+        base = np.log10((known.count + 1) / (tokens + types + 1))
+        return result([texts["id"], sizes, np.add.reduceat((known.count > 0)[all_words], first, dtype=np.int64),
+                       np.add.reduceat(base[all_words], first),
+                       shared.value.score(known.outcome[all_words], first, probability)])
 
     def result(columns: list) -> pa.Table:
         kinds = (None, pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -280,7 +425,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = (dealt.select("batch", "id", "text").groupBy("batch")
-              .cogroup(words.select("batch", "word", "n").groupBy("batch"))
+              .cogroup(figures.groupBy("batch"))
               .applyInArrow(score, f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("bigint")
                          .alias("train_tokens"), "base_score", "score")

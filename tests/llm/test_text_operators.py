@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -281,3 +282,36 @@ def test_word_model_probabilities(spark, docs):
     table = word_model.predictive_symbols(counts, word_model.Settings(burn_in=1, samples=1))
     assert np.allclose(table.reshape(-1, word_model.SYMBOLS).sum(axis=1), 1)
     assert word_model.score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_followers_of_a_word_share_out_its_customers():
+    random_ = np.random.default_rng(4)
+    n, context = random_.poisson(2, 300), np.arange(300) // 50
+    lists = {"context": context, "pair": np.arange(300), "n": n, "rarity": np.full(300, 20), "splits": 1 + (context == 2)}
+    found = pa.table({"batch": [7], "part": [0]} | {k: [v.tolist()] for k, v in lists.items()})
+    seated = word_model.seat_pairs(found, word_model.Settings()).to_pylist()
+    served, spare = np.array(seated[0]["served"]), np.array(seated[0]["spare"])
+    assert np.allclose(np.bincount(context, served) + spare[::50], np.bincount(context, n), atol=1e-3)
+    assert seated[1]["batch"] is None and seated[1]["context"] == [2] and np.isclose(seated[1]["spare"][0], spare[100])
+
+
+def test_word_order_counts(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "BATCH_CHARS", 4000)
+    random_ = random.Random(5)
+    # Made-up texts: every word has three possible followers.
+    rows = []
+    for k in range(300):
+        words = [random_.randrange(60)]
+        for _ in range(40):
+            words.append((words[-1] * 7 + random_.randrange(3)) % 60)
+        rows.append((k, " ".join(f"w{w}" for w in words)))
+        if k < 50:
+            random_.shuffle(words)
+            rows.append((k + 1000, " ".join(f"w{w}" for w in words)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    learn = (F.col("doc_id") >= 50) & (F.col("doc_id") < 1000)
+    got = by_id(word_model.score_texts(table, learn), "score")
+    assert all(got[k] > got[k + 1000] + 10 for k in range(50))
+    monkeypatch.setattr(word_model, "CROWD", 20)
+    split = by_id(word_model.score_texts(table, learn), "score")
+    assert max(abs(got[k] - split[k]) for k in got) < 1
