@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +48,10 @@ END = ""  # the word that ends every text
 BATCH_CHARS = 16 << 20
 # The followers of a previous word are dealt to one task for each so many occurrences.
 CROWD = 1 << 20
-PAIR_FIELDS = ("batch bigint, part bigint, context array<bigint>, pair array<bigint>, n array<int>, "
-               "rarity array<tinyint>, splits array<int>")
-SEATED_FIELDS = "batch bigint, part bigint, context array<bigint>, served array<float>, spare array<float>"
+# Figures of many pairs travel as the bytes of one array for each batch and part.
+PAIR_KINDS = {"context": np.uint64, "pair": np.uint64, "n": np.int32, "rarity": np.int8, "splits": np.int32}
+PAIR_FIELDS = ", ".join(["batch bigint", "part bigint", *(f"{name} binary" for name in PAIR_KINDS)])
+SEATED_FIELDS = "batch bigint, part bigint, served binary, spare binary, key bigint, crowded double"
 
 
 @dataclass(frozen=True)
@@ -240,18 +242,17 @@ class Pairs:
         pair = (keys * np.uint64(0xD6E8FEB86659FD93)) ^ known.key[self.word]
         rarity = np.clip(-4 * np.log2(known.probability[self.word]), 0, 127).astype(np.int8)
         offsets = np.append(begin, len(n))
-        columns = [_lists(offsets, c) for c in (keys.view(np.int64), pair.view(np.int64), n, rarity,
-                                                self.splits.astype(np.int32))]
-        return pa.table([pa.array(np.full(len(parts), batch)), pa.array(parts), *columns],
-                        ["batch", "part", "context", "pair", "n", "rarity", "splits"])
+        columns = [_packed(offsets, c) for c in (keys, pair, n, rarity, self.splits.astype(np.int32))]
+        return pa.table([pa.array(np.full(len(parts), batch)), pa.array(parts), *columns], ["batch", "part", *PAIR_KINDS])
 
 
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+def _packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of values."""
+    return pa.array([values[a:b].tobytes() for a, b in pairwise(offsets)], pa.binary())
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks])
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b, kind) for b in table[name].to_pylist()])
 
 
 def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
@@ -259,14 +260,14 @@ def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
 
     Returns for each row of ``found``, pair by pair, ``served``, the customers of the word less
     the discounts of its tables, and ``spare``, the discounts of all tables of the restaurant;
-    both are means over the samples.  Restaurants split over several parts have their
-    ``context`` and share of ``spare`` in one more row without a batch.
+    both are means over the samples.  Each restaurant that is split over several parts has its
+    ``key`` and this part's share of ``spare``, named ``crowded``, in one more row without a batch.
     """
-    _, index, at = np.unique(_flat(found, "pair"), return_index=True, return_inverse=True)
-    customers = np.bincount(at, _flat(found, "n")).astype(np.int64)
-    splits = _flat(found, "splits")[index]
-    contexts, of = np.unique(_flat(found, "context")[index], return_inverse=True)
-    rare = np.exp2(_flat(found, "rarity")[index] / -4)
+    context, pair, n, rarity, splits = (_unpacked(found, name, kind) for name, kind in PAIR_KINDS.items())
+    _, index, at = np.unique(pair, return_index=True, return_inverse=True)
+    customers, splits = np.bincount(at, n).astype(np.int64), splits[index]
+    contexts, of = np.unique(context[index], return_inverse=True)
+    rare = np.exp2(rarity[index] / -4)
     random = np.random.default_rng(found["part"][0].as_py())
     discount, used = settings.pair_discount, np.flatnonzero(customers > 1)
     tables = (customers > 0).astype(np.int64)
@@ -278,18 +279,16 @@ def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
             total += tables
     total *= discount / settings.samples
     spare = np.bincount(of, total)
-    offsets = np.concatenate(([0], np.cumsum(np.concatenate([c.value_lengths().to_numpy() for c in found["pair"].chunks]))))
+    offsets = np.cumsum([0, *(len(b) // 8 for b in found["pair"].to_pylist())])
     crowded = np.unique(of[splits > 1])
-    seated = pa.table([found["batch"].combine_chunks(), found["part"].combine_chunks(),
-                       pa.nulls(len(found), pa.list_(pa.int64())),
-                       _lists(offsets, (customers - total)[at].astype(np.float32)),
-                       _lists(offsets, spare[of][at].astype(np.float32))], ["batch", "part", "context", "served", "spare"])
-    if not len(crowded):
-        return seated
-    ends = np.array([0, len(crowded)])
+    seated = pa.table({"batch": found["batch"], "part": found["part"],
+                       "served": _packed(offsets, (customers - total)[at].astype(np.float32)),
+                       "spare": _packed(offsets, spare[of][at].astype(np.float32)),
+                       "key": pa.nulls(len(found), pa.int64()), "crowded": pa.nulls(len(found), pa.float64())})
+    shares = {"key": contexts[crowded].view(np.int64), "crowded": spare[crowded]}
     return pa.concat_tables([seated, pa.table([
-        pa.nulls(1, pa.int64()), found["part"].combine_chunks()[:1], _lists(ends, contexts[crowded]),
-        pa.nulls(1, pa.list_(pa.float32())), _lists(ends, spare[crowded].astype(np.float32))], seated.column_names)])
+        pa.array(shares[f.name]) if f.name in shares else pa.nulls(len(crowded), f.type) for f in seated.schema],
+        seated.schema)])
 
 
 def _numbered(texts: list[bytes], numbers: dict[bytes, int], add: bool) -> list[np.ndarray]:
@@ -392,8 +391,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     seated = materialize(spark, pairs.groupBy("part").applyInArrow(lambda found: seat_pairs(found, settings), SEATED_FIELDS),
                          fresh_output_dir(spark, "word-pairs"))
     free_shuffles(spark)
-    crowded = (seated.where("batch is null").select(F.explode(F.arrays_zip("context", "spare")).alias("c"))
-               .groupBy(F.col("c.context").alias("key")).agg(F.sum("c.spare").alias("crowded")))
+    crowded = seated.where("batch is null").groupBy("key").agg(F.sum("crowded").alias("crowded"))
     figures = keyed.join(crowded, "key", "left").unionByName(
         seated.where("batch is not null").select("batch", "part", "served", "spare"), allowMissingColumns=True)
 
@@ -409,8 +407,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         if len(pairs.places):
             replies = given.filter(pc.is_valid(given["part"])).sort_by("part")
             crowd = vocabulary["crowded"].to_numpy()[pairs.before]
-            spare = settings.pair_strength + np.where(np.isnan(crowd), _flat(replies, "spare"), crowd)
-            served = _flat(replies, "served") + spare * known.probability[pairs.word]
+            spare = settings.pair_strength + np.where(np.isnan(crowd), _unpacked(replies, "spare", np.float32), crowd)
+            served = _unpacked(replies, "served", np.float32) + spare * known.probability[pairs.word]
             probability[pairs.places] = (served / (settings.pair_strength + known.count[pairs.before]))[pairs.at]
         base = np.log10((known.count + 1) / (tokens + types + 1))
         return result([texts["id"], sizes, np.add.reduceat((known.count > 0)[all_words], first, dtype=np.int64),

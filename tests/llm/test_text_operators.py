@@ -288,11 +288,12 @@ def test_followers_of_a_word_share_out_its_customers():
     random_ = np.random.default_rng(4)
     n, context = random_.poisson(2, 300), np.arange(300) // 50
     lists = {"context": context, "pair": np.arange(300), "n": n, "rarity": np.full(300, 20), "splits": 1 + (context == 2)}
-    found = pa.table({"batch": [7], "part": [0]} | {k: [v.tolist()] for k, v in lists.items()})
+    found = pa.table({"batch": [7], "part": [0]} | {
+        k: [v.astype(word_model.PAIR_KINDS[k]).tobytes()] for k, v in lists.items()})
     seated = word_model.seat_pairs(found, word_model.Settings()).to_pylist()
-    served, spare = np.array(seated[0]["served"]), np.array(seated[0]["spare"])
+    served, spare = (np.frombuffer(seated[0][name], np.float32) for name in ("served", "spare"))
     assert np.allclose(np.bincount(context, served) + spare[::50], np.bincount(context, n), atol=1e-3)
-    assert seated[1]["batch"] is None and seated[1]["context"] == [2] and np.isclose(seated[1]["spare"][0], spare[100])
+    assert seated[1]["batch"] is None and seated[1]["key"] == 2 and np.isclose(seated[1]["crowded"], spare[100])
 
 
 def test_word_order_counts(spark, monkeypatch):
