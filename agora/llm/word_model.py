@@ -26,6 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -49,7 +50,10 @@ BATCH_CHARS = 16 << 20
 # The followers of a previous word are dealt to one task for each so many occurrences.
 CROWD = 1 << 20
 # Figures of many pairs travel as the bytes of one array for each batch and part.
-PAIR_KINDS = {"context": np.uint64, "pair": np.uint64, "n": np.int32, "rarity": np.int8, "splits": np.int32}
+# ``context``, ``followers`` and ``splits`` have one value for each first word.  A follower is known
+# by 48 bits of its hash, ``high`` and ``low``.
+PAIR_KINDS = {"context": np.uint64, "followers": np.int32, "splits": np.int32,
+              "high": np.uint32, "low": np.uint16, "n": np.int32, "rarity": np.int8}
 PAIR_FIELDS = ", ".join(["batch bigint", "part bigint", *(f"{name} binary" for name in PAIR_KINDS)])
 SEATED_FIELDS = "batch bigint, part bigint, served binary, spare binary, key bigint, crowded double"
 
@@ -186,21 +190,28 @@ class WordModel:
 
 @dataclass
 class Vocabulary:
-    """The words of a batch of documents, with their hashes and counts in all training texts."""
+    """The words of a batch of documents by their hashes, with their counts in all training texts."""
 
     numbers: dict[bytes, int]
     key: np.ndarray
     count: np.ndarray
     outcome: np.ndarray  # all unknown words are one outcome
     probability: np.ndarray
+    crowded: np.ndarray  # discounts of restaurants split over several parts, otherwise NaN
 
     @classmethod
     def read(cls, table: pa.Table, model: WordModel) -> Vocabulary:
         names = [w for c in table["word"].chunks for w in as_bytes(c)]
         count = table["n"].to_numpy()
-        return cls(dict(zip(names, range(len(names)))), np.where(count > 0, table["key"].to_numpy(), 0).view(np.uint64),
-                   count, np.where(count > 0, np.arange(len(names)), np.argmin(count)),
-                   model.word_probability(names, count))
+        # The same hash as Spark's xxhash64.
+        key = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in names), np.uint64, len(names))
+        key[count == 0] = 0
+        order = np.argsort(key, kind="stable")
+        names, count = [names[k] for k in order], count[order]
+        crowded = table["crowded"].to_numpy()[order] if "crowded" in table.column_names else np.full(len(names), np.nan)
+        return cls(dict(zip(names, range(len(names)))), key[order], count,
+                   np.where(count > 0, np.arange(len(names)), np.argmin(count)),
+                   model.word_probability(names, count), crowded)
 
 
 @dataclass
@@ -229,7 +240,7 @@ class Pairs:
         splits = 1 + known.count[before] // CROWD
         salt = known.key[word] % splits.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         part = ((known.key[before] + salt) % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((known.key[word], known.key[before], part))
+        order = np.argsort(part, kind="stable")  # words are numbered by their hashes
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         return cls(places, rank[at], before[order], word[order], part[order], splits[order])
@@ -238,11 +249,14 @@ class Pairs:
         """One row for each part, with the number of each pair at places where ``learned`` holds."""
         n = np.bincount(self.at, learned[self.places], len(self.word)).astype(np.int32)
         parts, begin = np.unique(self.part, return_index=True)
-        keys = known.key[self.before]
-        pair = (keys * np.uint64(0xD6E8FEB86659FD93)) ^ known.key[self.word]
-        rarity = np.clip(-4 * np.log2(known.probability[self.word]), 0, 127).astype(np.int8)
         offsets = np.append(begin, len(n))
-        columns = [_packed(offsets, c) for c in (keys, pair, n, rarity, self.splits.astype(np.int32))]
+        fresh = np.flatnonzero((np.diff(self.before, prepend=-1) != 0) | (np.diff(self.part, prepend=-1) != 0))
+        key = known.key[self.word]
+        rarity = np.clip(-4 * np.log2(known.probability[self.word]), 0, 127)
+        firsts = (known.key[self.before[fresh]], np.diff(fresh, append=len(n)), self.splits[fresh])
+        pairs = (key >> np.uint64(32), key >> np.uint64(16) & np.uint64(0xFFFF), n, rarity)
+        columns = [_packed(at, values.astype(kind)) for (at, values), kind in zip(
+            [*((np.searchsorted(fresh, offsets), v) for v in firsts), *((offsets, v) for v in pairs)], PAIR_KINDS.values())]
         return pa.table([pa.array(np.full(len(parts), batch)), pa.array(parts), *columns], ["batch", "part", *PAIR_KINDS])
 
 
@@ -263,7 +277,10 @@ def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
     both are means over the samples.  Each restaurant that is split over several parts has its
     ``key`` and this part's share of ``spare``, named ``crowded``, in one more row without a batch.
     """
-    context, pair, n, rarity, splits = (_unpacked(found, name, kind) for name, kind in PAIR_KINDS.items())
+    context, followers, splits, high, low, n, rarity = (
+        _unpacked(found, name, kind) for name, kind in PAIR_KINDS.items())
+    context, splits = context.repeat(followers), splits.repeat(followers)
+    pair = (context * np.uint64(0xD6E8FEB86659FD93)) ^ (high.astype(np.uint64) << np.uint64(16) | low)
     _, index, at = np.unique(pair, return_index=True, return_inverse=True)
     customers, splits = np.bincount(at, n).astype(np.int64), splits[index]
     contexts, of = np.unique(context[index], return_inverse=True)
@@ -279,7 +296,7 @@ def seat_pairs(found: pa.Table, settings: Settings) -> pa.Table:
             total += tables
     total *= discount / settings.samples
     spare = np.bincount(of, total)
-    offsets = np.cumsum([0, *(len(b) // 8 for b in found["pair"].to_pylist())])
+    offsets = np.cumsum([0, *(len(b) for b in found["rarity"].to_pylist())])
     crowded = np.unique(of[splits > 1])
     seated = pa.table({"batch": found["batch"], "part": found["part"],
                        "served": _packed(offsets, (customers - total)[at].astype(np.float32)),
@@ -352,6 +369,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         .select("batch", "word", F.sum("n").over(everywhere).alias("n"),
                 (F.min("batch").over(everywhere) == F.col("batch")).alias("first"))),
         fresh_output_dir(spark, "word-counts"))
+    free_shuffles(spark)
     known = words.where("first and n > 0")
     tokens, types, once, twice = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
                                            F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -385,14 +403,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         pairs = Pairs.find(all_words, np.cumsum(sizes) - sizes, known, parts)
         return pairs.to_table(texts["batch"][0].as_py(), np.repeat(texts["learn"].to_numpy(), sizes), known)
 
-    # Each word once more with its hash, by which the restaurants know it.
-    keyed = words.select("batch", "word", "n", F.xxhash64("word").alias("key"))
-    pairs = (dealt.groupBy("batch").cogroup(keyed.groupBy("batch")).applyInArrow(pair_up, PAIR_FIELDS))
+    counted = words.select("batch", "word", "n")
+    pairs = dealt.groupBy("batch").cogroup(counted.groupBy("batch")).applyInArrow(pair_up, PAIR_FIELDS)
     seated = materialize(spark, pairs.groupBy("part").applyInArrow(lambda found: seat_pairs(found, settings), SEATED_FIELDS),
                          fresh_output_dir(spark, "word-pairs"))
     free_shuffles(spark)
     crowded = seated.where("batch is null").groupBy("key").agg(F.sum("crowded").alias("crowded"))
-    figures = keyed.join(crowded, "key", "left").unionByName(
+    figures = counted.join(crowded, F.xxhash64("word") == F.col("key"), "left").drop("key").unionByName(
         seated.where("batch is not null").select("batch", "part", "served", "spare"), allowMissingColumns=True)
 
     def score(texts: pa.Table, given: pa.Table) -> pa.Table:
@@ -406,7 +423,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         pairs = Pairs.find(all_words, first, known, parts)
         if len(pairs.places):
             replies = given.filter(pc.is_valid(given["part"])).sort_by("part")
-            crowd = vocabulary["crowded"].to_numpy()[pairs.before]
+            crowd = known.crowded[pairs.before]
             spare = settings.pair_strength + np.where(np.isnan(crowd), _unpacked(replies, "spare", np.float32), crowd)
             served = _unpacked(replies, "served", np.float32) + spare * known.probability[pairs.word]
             probability[pairs.places] = (served / (settings.pair_strength + known.count[pairs.before]))[pairs.at]

@@ -287,7 +287,8 @@ def test_word_model_probabilities(spark, docs):
 def test_followers_of_a_word_share_out_its_customers():
     random_ = np.random.default_rng(4)
     n, context = random_.poisson(2, 300), np.arange(300) // 50
-    lists = {"context": context, "pair": np.arange(300), "n": n, "rarity": np.full(300, 20), "splits": 1 + (context == 2)}
+    lists = {"context": np.arange(6), "followers": np.full(6, 50), "splits": 1 + (np.arange(6) == 2),
+             "high": np.arange(300), "low": np.arange(300), "n": n, "rarity": np.full(300, 20)}
     found = pa.table({"batch": [7], "part": [0]} | {
         k: [v.astype(word_model.PAIR_KINDS[k]).tobytes()] for k, v in lists.items()})
     seated = word_model.seat_pairs(found, word_model.Settings()).to_pylist()
