@@ -46,7 +46,7 @@ SYMBOL[0x80:0xC0] = 32 + np.arange(64) // 8
 SYMBOL[0xC0:] = 31
 SPREAD = np.log10(np.bincount(SYMBOL, minlength=SYMBOLS).clip(1))
 END = ""  # the word that ends every text
-BATCH_CHARS = 16 << 20
+BATCH_CHARS = 8 << 20
 # The followers of a previous word are dealt to one task for each so many occurrences.
 CROWD = 1 << 20
 # Figures of many pairs travel as the bytes of one array for each batch and part.
