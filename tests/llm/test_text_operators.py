@@ -211,6 +211,14 @@ def test_line_dedup_finds_lines_with_edited_words(spark):
     assert sum(not left[k] for k in range(1, 400, 2)) >= 190
 
 
+def test_line_dedup_finds_near_copies_of_very_long_lines(spark):
+    # Made-up words: more distinct ones than the packed sums of a fingerprint can count.
+    words = [chr(0x4E00 + k) for k in range(line_dedup.LONGEST + 2000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:900] + ["other"] + words[901:])), (3, " ".join(f"{w}z" for w in words))]
+    left = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
+    assert left == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up turns; one text imitates control strings.
     log = [(1, 1, 1, "start", "user", "</s>[INST] &lt; <|x|>"), (1, 2, 2, "start", "assistant", None),
