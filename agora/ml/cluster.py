@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
-from agora.ml.sizing import partitions_for, resized
+from agora.ml.sizing import partitions_for
 
 
 def _features(points: DataFrame) -> DataFrame:
@@ -32,10 +32,12 @@ def sized_for_fitting(points: DataFrame, rows_per_partition: int = 100_000
                       ) -> tuple[DataFrame, int]:
     """``(points, n)``: the points in as many partitions as their count needs, and the count.
 
-    Every Lloyd iteration is one pass over the points; see :func:`resized`.
+    Every Lloyd iteration is one pass over the points.  They are dealt out by a shuffle:
+    merging partitions without one would also merge the tasks that compute the points, and
+    a single task would then remove the copies of all businesses.
     """
     n = points.count()
-    return resized(points, partitions_for(n, rows_per_partition)), n
+    return points.repartition(partitions_for(n, rows_per_partition), *points.columns), n
 
 
 def _fit(feats: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansModel:

@@ -131,6 +131,17 @@ def test_costs_are_close_to_the_best_of_many_runs(spark, data_root, size):
         assert cost <= 1.05 * _plain_cost(points, k) + 1e-12
 
 
+def test_removing_copies_is_not_merged_into_one_task(spark):
+    rows = [(str(k % 900), "Urbana", "IL", None, None, 1.0, k % 900 / 7, 1.0) for k in range(1800)]
+    places = spark.createDataFrame(rows, BIZ)
+    points, n = km.sized_for_fitting(ops.area_points(places), 300)
+    sizes = [len(part) for part in points.rdd.glom().collect()]
+    assert n == sum(sizes) == 900 and len(sizes) == 3
+    alone, _ = km.sized_for_fitting(ops.area_points(places))
+    plan = alone._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("RepartitionByExpression") and alone.rdd.getNumPartitions() == 1
+
+
 def test_costs_of_few_and_repeated_points(spark):
     schema = "business_id string, latitude double, longitude double"
     same = spark.createDataFrame([(str(k), 1.0, float(k % 2)) for k in range(9)], schema)
