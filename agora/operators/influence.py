@@ -34,22 +34,27 @@ def influence(links: DataFrame, members: DataFrame, *, damping: float = 0.85, to
     Corso, Gulli and Romani, "Fast PageRank computation via a sparse linear system", 2005).
     So ``steps`` steps run as one query, each a join and a sum that is pre-aggregated where
     the links are read: a member with very many links arrives as a few partial sums.  The
-    walk ends when a step moves no more than ``tolerance`` of the total.
+    walk ends when a step moves no more than ``tolerance`` of the total.  Members are numbered,
+    so that the steps shuffle no names.
     """
+    numbered = written(members.where("member is not null").withColumn("id", F.monotonically_increasing_id()),
+                       "influence-members")
     out = links.groupBy("source").agg(F.count("*").alias("out"))
-    shares = written(links.join(out, "source").select("source", "target", (damping / F.col("out")).alias("share")),
-                     "influence-links")
-    start = written(members.select("member", F.lit(1.0).alias("weight")), "influence-members")
+    shares = written(links.join(out, "source")
+                     .join(numbered.select(F.col("member").alias("source"), F.col("id").alias("from")), "source")
+                     .join(numbered.select(F.col("member").alias("target"), F.col("id").alias("to")), "target")
+                     .select("from", "to", (damping / F.col("out")).alias("share")), "influence-links")
+    start = numbered.select("id", F.lit(1.0).alias("weight"))
     weights = start
     while True:
         for _ in range(steps):
             before = weights
-            passed = (shares.join(before.select(F.col("member").alias("source"), "weight"), "source")
-                      .select(F.col("target").alias("member"), (F.col("share") * F.col("weight")).alias("weight")))
-            weights = passed.union(start).groupBy("member").agg(F.sum("weight").alias("weight"))
-        moved = weights.join(before.withColumnRenamed("weight", "before"), "member")
+            passed = (shares.join(before.select(F.col("id").alias("from"), "weight"), "from")
+                      .select(F.col("to").alias("id"), (F.col("share") * F.col("weight")).alias("weight")))
+            weights = passed.union(start).groupBy("id").agg(F.sum("weight").alias("weight"))
+        moved = weights.join(before.withColumnRenamed("weight", "before"), "id")
         weights = written(moved, "influence")
         total, change = weights.agg(F.sum("weight"), F.sum(F.abs(F.col("weight") - F.col("before")))).first()
         if total is None or change <= tolerance * total:
-            return weights.select("member", (F.col("weight") / F.lit(total)).alias("influence"))
+            return weights.join(numbered, "id").select("member", (F.col("weight") / F.lit(total)).alias("influence"))
         weights = weights.drop("before")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from agora.operators import influence as ops
+from agora.operators.common import written
 from agora.plans import posts as jobs
 from agora.sources.posts import parse_posts
 
@@ -35,6 +36,20 @@ def test_influence_solves_its_equations(spark, seed):
     assert all(abs(found[m] - expected[m]) < 1e-9 for m in members)
 
 
+def test_influence_steps_shuffle_no_names(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, name):
+        tables[name] = dict(df.dtypes)
+        return written(df, name)
+
+    monkeypatch.setattr(ops, "written", kept)
+    members = spark.createDataFrame([("a",), ("b",), (None,)], "member string")
+    links = spark.createDataFrame([("a", "b"), ("b", "a")], "source string, target string")
+    assert {r.member: round(r.influence, 9) for r in ops.influence(links, members).collect()} == {"a": 0.5, "b": 0.5}
+    assert "string" not in {*tables["influence-links"].values(), *tables["influence"].values()}
+
+
 def test_influence_without_links_or_members(spark):
     members = spark.createDataFrame([("a",), ("b",)], "member string")
     links = spark.createDataFrame([], "source string, target string")
