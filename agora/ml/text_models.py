@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.numeric import hash_fraction
@@ -35,15 +35,31 @@ def with_split(df: DataFrame, key: str, train: float = 0.7, seed: int = 0,
                          .otherwise(F.lit("test")))
 
 
+def _counted(terms: Column) -> Column:
+    """``term, tf`` of each different term of an array without nulls, as an array of structs.
+
+    In the sorted terms every run of equal ones ends where the next differs.  One-element
+    arrays name a value, which is then computed once a row.
+    """
+    def runs(words: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(0), F.size(words)),
+                        lambda k: (k > 0) & ~F.get(words, k).eqNullSafe(F.get(words, k - 1)))
+        return F.transform(F.array(ends), lambda ends: F.transform(ends, lambda end, at: F.struct(
+            F.get(words, end - 1).alias("term"),
+            (end - F.coalesce(F.get(ends, at - 1), F.lit(0))).cast("bigint").alias("tf"))))[0]
+
+    return F.transform(F.array(F.sort_array(terms)), runs)[0]
+
+
 def term_frequencies(docs: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
     """``(key, term, tf)``: counts of lower-cased whitespace tokens per document.
 
-    Grouping by (key, term) reuses a partitioning by ``key`` when the input
-    already has one (for example after de-duplicating on it), so no extra
-    shuffle is needed.
+    Rows that share a key are one document.  Terms are counted inside its row, so a task never
+    holds the terms of many documents.  Grouping by ``key`` reuses a partitioning by it when
+    the input already has one (for example after de-duplicating on it).
     """
-    terms = docs.select(key, F.explode(whitespace_tokens(F.lower(F.col(text)))).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    whole = docs.groupBy(key).agg(F.array_join(F.collect_list(text), " ").alias("text"))
+    return whole.select(key, F.inline(_counted(whitespace_tokens(F.lower("text")))))
 
 
 def tfidf(tf: DataFrame, docs: DataFrame, key: str = "review_id", min_doc_freq: int = 5

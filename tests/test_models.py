@@ -14,6 +14,17 @@ def test_feature_tables_match_sql(spark, sf001, name):
     assert_same(rows_of(got), duckdb_rows(getattr(jobs, name.upper() + "_SQL"), sf001, ["reviews"]))
 
 
+def test_terms_are_counted_inside_each_document(spark):
+    docs = spark.createDataFrame([("a", "To be or not to be"), ("b", " "), ("c", None), ("d", "x"), ("d", "X\ty"), (None, "z")],
+                                 "review_id string, text string")
+    found = tm.term_frequencies(docs)
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "to", 2), ("a", "be", 2), ("a", "or", 1), ("a", "not", 1), ("d", "x", 2), ("d", "y", 1), (None, "z", 1)}
+    # A hash table of all terms of a task's documents would grow with the input.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_idf_golden(spark):
     # six documents: a term in five has idf ln(7/6); in four or in all six it has 0
     docs = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(
