@@ -211,6 +211,18 @@ def test_line_dedup_finds_lines_with_edited_words(spark):
     assert sum(not left[k] for k in range(1, 400, 2)) >= 190
 
 
+def test_line_minhashes_need_no_shuffle(spark):
+    # Made-up words.
+    words = [f"w{k}" for k in range(40)]
+    docs = spark.createDataFrame([(1, "\n".join([" ".join(words), " ".join(words[:-1] + ["x"]), " ".join(words[::-1]), "one"]))],
+                                 "id bigint, text string")
+    found = line_dedup._lines(docs).select("pos", line_dedup._marks("text").alias("marks"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    marks = by_id(found.withColumnRenamed("pos", "doc_id"), "marks")
+    assert sum(a == b for a, b in zip(marks[0], marks[1])) >= 6
+    assert not set(marks[0]) & set(marks[2]) and None not in marks[3]
+
+
 def test_line_dedup_finds_near_copies_of_very_long_lines(spark):
     # Made-up words: more distinct ones than the packed sums of a fingerprint can count.
     words = [chr(0x4E00 + k) for k in range(line_dedup.LONGEST + 2000)]
