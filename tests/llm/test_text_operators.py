@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from agora.llm import (chat, contamination, language, line_dedup, page_text, pieces, quality, simhash, winnowing,
                        word_model)
 from agora.llm.components import connected_components
+from agora.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, score string, component_id int, n_hit int, __dropped int"
 SENTENCES = {"en": "the cat and the dog went to the river with all of their friends",
@@ -223,6 +225,26 @@ def test_line_minhashes_need_no_shuffle(spark):
     assert not set(marks[0]) & set(marks[2]) and None not in marks[3]
 
 
+def test_like_lines_are_compared_at_one_key_only(spark):
+    # Made-up MinHashes: the second and third line share several of both halves with the first.
+    marks = [[1, 2, 3, 4, 5, 6, 7, 8], [0, 2, 3, 4, 0, 0, 7, 8], [1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 4, 0, 0, 0, 0]]
+    lines = spark.createDataFrame(list(enumerate(marks)), "line bigint, marks array<int>")
+    keyed = line_dedup._sharing(lines).join(lines, "line")
+    shared = keyed.alias("a").join(keyed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")))
+    once = shared.where(F.col("a.key") == line_dedup._first_key("a.marks", "b.marks"))
+    pairs = sorted(tuple(r) for r in once.select("a.line", "b.line").collect())
+    assert shared.count() > len(pairs) and pairs == sorted(tuple(r) for r in shared.select("a.line", "b.line").distinct().collect())
+
+
+def test_line_dedup_leaves_no_texts_in_the_shared_folder(spark):
+    # Made-up words.
+    rows = [(k, " ".join(["quuxwordle", *(f"w{n}" for n in range(30)), f"x{k}"])) for k in range(3)]
+    left = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")), "text")
+    assert left == {0: rows[0][1], 1: "", 2: ""}
+    files = [f for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file()]
+    assert files and not any(b"quuxwordle" in f.read_bytes() for f in files)
+
+
 def test_line_dedup_finds_near_copies_of_very_long_lines(spark):
     # Made-up words: more distinct ones than the packed sums of a fingerprint can count.
     words = [chr(0x4E00 + k) for k in range(line_dedup.LONGEST + 2000)]
