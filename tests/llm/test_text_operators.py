@@ -171,6 +171,16 @@ def test_pieces_score_like_the_library_and_round_trip(spark, docs, unigram_model
     assert all((text or "") == decoded for text, decoded in back.values())
 
 
+def test_pieces_remember_a_bounded_number_of_characters(unigram_model, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 5000)
+    with open(unigram_model, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    # Made-up words, each longer than the last.
+    for k in range(1, 200):
+        assert model.decode(model.encode("a" * k)) == "a" * k
+        assert sum(map(len, model.known)) <= 5000 + k
+
+
 def test_winnowing_keeps_the_rightmost_minimum(spark, docs, monkeypatch):
     monkeypatch.setattr(winnowing, "CHUNK", 7)
     random.seed(2)
