@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from agora.llm import (chat, contamination, language, line_dedup, page_text, pieces, quality, simhash, winnowing,
                        word_model)
 from agora.llm.components import connected_components
+from agora.plans._io import materialize
 from agora.session import shared_dir
 
 SCHEMA = "doc_id bigint, text string, score string, component_id int, n_hit int, __dropped int"
@@ -326,6 +327,18 @@ def test_page_text_leaves_out_what_all_pages_of_a_template_share(spark):
     assert {r.page_id: r.text for r in got} == {k: f"story {k}" for k in range(4)}
 
 
+def test_word_pairs_are_seated_share_by_share(spark, monkeypatch):
+    # Made-up pairs: one follower each for the first words of five parts.
+    kinds = word_model.PAIR_KINDS.items()
+    rows = [(0, part, *(np.array([part + 1 if name == "context" else 1]).astype(kind).tobytes() for name, kind in kinds))
+            for part in range(5)]
+    written = []
+    monkeypatch.setattr(word_model, "materialize", lambda spark, df, path: written.append(path) or materialize(spark, df, path))
+    seated = word_model._seat_all(spark.createDataFrame(rows, word_model.PAIR_FIELDS), 5, word_model.Settings())
+    assert len(written) == word_model.SHARES > 1
+    assert sorted(r.part for r in seated.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_word_model_probabilities(spark, docs):
     got = by_id(word_model.score_texts(docs, F.col("doc_id") != 8), "n_tokens", "n_known", "train_tokens", "score")
     assert got[8][:2] == (10, 10) and got[3][:2] == (1, 1) and got[None][1] == 1
