@@ -224,6 +224,15 @@ def test_line_dedup_finds_lines_with_edited_words(spark):
     assert sum(not left[k] for k in range(1, 400, 2)) >= 190
 
 
+def test_aligned_edits_are_no_fewer_than_the_edit_distance(spark):
+    # Made-up words.
+    rows = [("one two three", "one too three"), ("one two", "one two three"), ("a b c d", "b c d a"), ("x" * 900, "y" * 900)]
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        line_dedup._aligned_edits(F.col("a"), F.col("b"), " ").alias("most"), F.levenshtein("a", "b").alias("edits")).collect()
+    assert [r.most for r in found] == [1, None, 4, None]
+    assert all(r.most is None or r.most >= r.edits for r in found)
+
+
 def test_line_minhashes_need_no_shuffle(spark):
     # Made-up words.
     words = [f"w{k}" for k in range(40)]
